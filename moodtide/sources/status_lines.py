@@ -28,7 +28,7 @@ ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]X"
 
 
 def _type_of(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def _is_integer(v: Column, path: str) -> Column:
@@ -63,7 +63,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_v", v)
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    is_notice = is_object & (F.variant_get(v, "$.delete").isNotNull() | F.variant_get(v, "$.limit").isNotNull())
+    is_notice = is_object & (F.variant_get(v, "$.delete", "variant").isNotNull() | F.variant_get(v, "$.limit", "variant").isNotNull())
     id_str = _string_at(v, "$.id_str")
     post_id = F.when(_is_integer(v, "$.id"), F.variant_get(v, "$.id", "bigint")).otherwise(
         F.when(id_str.rlike(r"^[0-9]+$"), id_str.try_cast("bigint"))
