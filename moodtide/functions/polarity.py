@@ -19,8 +19,8 @@ squashed into a compound polarity in [-1, 1].
 6. Punctuation: a non-zero sum moves away from zero by ``EXCLAMATION_STEP``
    per ``!`` (at most ``EXCLAMATION_MAX``), plus ``QUESTION_STEP`` per ``?``
    for two or three of them, or ``QUESTION_MAX`` for more.
-7. Compound: ``s / sqrt(s * s + NORMALIZATION)`` rounded to 4 places, 0 for
-   a text without tokens.
+7. Compound: ``s / sqrt(s * s + NORMALIZATION)`` rounded half-even to 4
+   places, 0 for a text without tokens.
 8. Shares: positive, negative and neutral mass of the final valences, the
    punctuation amount going to the larger of the first two.
 
@@ -64,6 +64,48 @@ MASSES = "_masses"
 WORK_COLUMNS = (TOKENS, LOWER, BASE, "_v0", "_v1", "_v2", "_v3", CONTRAST, FINAL, PUNCT, RAW_SUM, MASSES)
 
 
+# Valences are added with Neumaier's compensated summation (as Python's
+# float ``sum`` does), so valences that cancel out give the same exact 0 or
+# tiny residue as an exact sum rounded once, whatever the order of terms.
+def exact_total(values: Column) -> Column:
+    """Compensated sum of an array of doubles."""
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
+
+    def step(acc: Column, x: Column) -> Column:
+        s, c = acc["s"], acc["c"]
+        t = s + x
+        comp = F.when(F.abs(s) >= F.abs(x), (s - t) + x).otherwise((x - t) + s)
+        return F.struct(t.alias("s"), (c + comp).alias("c"))
+
+    return F.aggregate(values, zero, step, lambda acc: acc["s"] + acc["c"])
+
+
+def round_half_even(x: Column, places: int) -> Column:
+    """Round the binary value of ``x`` half-to-even at ``places`` decimals.
+
+    Spark's ``round``/``bround`` round the shortest decimal form of a double;
+    when that form ends exactly on a tie (``0.2625``) while the double itself
+    lies just above or below it, they pick the wrong side.  Here the product
+    ``x * 2 * 10**places`` is computed exactly as a sum of two doubles
+    (Veltkamp split), which tells on which side of the tie ``x`` lies.
+    """
+    k2 = float(2 * 10**places)
+    scale = float(10**places)
+    p = x * F.lit(k2)
+    m = F.rint(p)
+    c = x * F.lit(134217729.0)
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(k2) - p) + lo * F.lit(k2)
+    d = (p - m) + err
+    is_tie_zone = F.pmod(m, F.lit(2.0)) == 1.0
+    up = (m + 1) / 2
+    down = (m - 1) / 2
+    even = F.when(F.pmod(up, F.lit(2.0)) == 0.0, up).otherwise(down)
+    q = F.when(d > 0, up).when(d < 0, down).otherwise(even)
+    return F.when(is_tie_zone, q / F.lit(scale)).otherwise(F.bround(x, places))
+
+
 def _is_in(col: Column, values) -> Column:
     values = list(values)
     return col.isin(values) if values else F.lit(False)
@@ -179,7 +221,7 @@ class PolarityModel:
             .otherwise(F.lit(0.0))
         )
         df = df.withColumn(PUNCT, punct)
-        df = df.withColumn(RAW_SUM, F.aggregate(F.col(FINAL), F.lit(0.0), lambda acc, x: acc + x))
+        df = df.withColumn(RAW_SUM, exact_total(F.col(FINAL)))
         return df
 
     # -- steps 6 to 8 ----------------------------------------------------
@@ -188,19 +230,16 @@ class PolarityModel:
         s0, p = F.col(RAW_SUM), F.col(PUNCT)
         s = F.when(s0 > 0, s0 + p).when(s0 < 0, s0 - p).otherwise(s0)
         return F.when(F.size(F.col(TOKENS)) == 0, F.lit(0.0)).otherwise(
-            F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION)), 4)
+            round_half_even(s / F.sqrt(s * s + F.lit(NORMALIZATION)), 4)
         )
 
     @staticmethod
     def masses_from_columns() -> Column:
-        return F.aggregate(
-            F.col(FINAL),
-            F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("n"), F.lit(0.0).alias("u")),
-            lambda acc, x: F.struct(
-                (acc["p"] + F.when(x > 0, x + 1).otherwise(F.lit(0.0))).alias("p"),
-                (acc["n"] + F.when(x < 0, F.lit(1.0) - x).otherwise(F.lit(0.0))).alias("n"),
-                (acc["u"] + F.when(x == 0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("u"),
-            ),
+        v = F.col(FINAL)
+        return F.struct(
+            exact_total(F.transform(F.filter(v, lambda x: x > 0), lambda x: x + 1)).alias("p"),
+            exact_total(F.transform(F.filter(v, lambda x: x < 0), lambda x: F.lit(1.0) - x)).alias("n"),
+            F.size(F.filter(v, lambda x: x == 0)).cast("double").alias("u"),
         )
 
     @staticmethod
@@ -213,9 +252,9 @@ class PolarityModel:
         total = pos2 + neg2 + neu
         empty = F.size(F.col(TOKENS)) == 0
         return F.struct(
-            F.when(empty, F.lit(0.0)).otherwise(F.round(neg2 / total, 3)).alias("neg"),
-            F.when(empty, F.lit(0.0)).otherwise(F.round(neu / total, 3)).alias("neu"),
-            F.when(empty, F.lit(0.0)).otherwise(F.round(pos2 / total, 3)).alias("pos"),
+            F.when(empty, F.lit(0.0)).otherwise(round_half_even(neg2 / total, 3)).alias("neg"),
+            F.when(empty, F.lit(0.0)).otherwise(round_half_even(neu / total, 3)).alias("neu"),
+            F.when(empty, F.lit(0.0)).otherwise(round_half_even(pos2 / total, 3)).alias("pos"),
         )
 
     def score(self, df: DataFrame, text: str = "text", shares: bool = False) -> DataFrame:

@@ -80,6 +80,22 @@ def window_mean_replay(spark: SparkSession, source: DataFrame, r: Replay, window
     return spark.read.parquet(r.path("means")).select(*jobs.MEANS)
 
 
+def window_mean_run(spark: SparkSession, landing: str, r: Replay, window: str, watermark: str, close: bool) -> DataFrame:
+    """One run of stage 3 over a landing folder of score records.
+
+    Runs share the replay's checkpoint, so a run started after a stop
+    resumes where the last one ended: files already read are skipped and
+    open windows keep their state.  ``close`` ends the input after the run.
+    """
+    src = read_topic(spark, SENTIMENT_TOPIC, path=landing, streaming=True).unionByName(r.control_source_existing(RECORDS))
+    means = jobs.window_means(jobs.valid_score_rows(src), window, None, watermark)
+    run_available(_append(means, r.path("means"), r.checkpoint("means")))
+    if close:
+        r.end_input(SCORE_MARKER, RECORDS)
+        run_available(_append(means, r.path("means"), r.checkpoint("means")))
+    return spark.read.parquet(r.path("means")).select(*jobs.MEANS)
+
+
 def stream_window_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds", watermark: str = "10 minutes") -> DataFrame:
     """Stage 3: mean per 2-second event-time window, each window emitted once."""
     r = Replay(spark, "stream_window_mean")

@@ -43,6 +43,15 @@ class Replay:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
         return self.spark.readStream.schema(schema).parquet(folder)
 
+    def control_source_existing(self, schema: StructType, name: str = "control") -> DataFrame:
+        """Like :meth:`control_source`, keeping the folder of earlier runs."""
+        folder = self.path(name)
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        return self.spark.readStream.schema(schema).parquet(folder)
+
     def end_input(self, row: dict, schema: StructType, name: str = "control") -> None:
         """Append the end-of-input marker to the control folder."""
         values = [row.get(f.name) for f in schema.fields]
