@@ -61,7 +61,11 @@ PUNCT = "_punct"
 RAW_SUM = "_raw_sum"
 CONTRAST = "_contrast"
 MASSES = "_masses"
-WORK_COLUMNS = (TOKENS, LOWER, BASE, "_v0", "_v1", "_v2", "_v3", CONTRAST, FINAL, PUNCT, RAW_SUM, MASSES)
+RATIO = "_ratio"
+WORK_COLUMNS = (
+    TOKENS, LOWER, BASE, "_v0", "_v1", "_v2", "_v3", CONTRAST, FINAL, PUNCT, RAW_SUM, MASSES, RATIO,
+    "_neg_ratio", "_neu_ratio", "_pos_ratio",
+)
 
 
 # Valences are added with Neumaier's compensated summation (as Python's
@@ -226,12 +230,14 @@ class PolarityModel:
 
     # -- steps 6 to 8 ----------------------------------------------------
     @staticmethod
-    def compound_from_columns() -> Column:
+    def compound_ratio() -> Column:
         s0, p = F.col(RAW_SUM), F.col(PUNCT)
         s = F.when(s0 > 0, s0 + p).when(s0 < 0, s0 - p).otherwise(s0)
-        return F.when(F.size(F.col(TOKENS)) == 0, F.lit(0.0)).otherwise(
-            round_half_even(s / F.sqrt(s * s + F.lit(NORMALIZATION)), 4)
-        )
+        return s / F.sqrt(s * s + F.lit(NORMALIZATION))
+
+    @staticmethod
+    def compound_from_columns() -> Column:
+        return F.when(F.size(F.col(TOKENS)) == 0, F.lit(0.0)).otherwise(round_half_even(F.col(RATIO), 4))
 
     @staticmethod
     def masses_from_columns() -> Column:
@@ -243,30 +249,37 @@ class PolarityModel:
         )
 
     @staticmethod
-    def shares_from_columns() -> Column:
+    def share_ratios() -> dict:
         masses = F.col(MASSES)
         pos, neg, neu = masses["p"], masses["n"], masses["u"]
         amount = F.when(F.col(RAW_SUM) == 0, F.lit(0.0)).otherwise(F.col(PUNCT))
         pos2 = F.when(pos > neg, pos + amount).otherwise(pos)
         neg2 = F.when(neg > pos, neg + amount).otherwise(neg)
         total = pos2 + neg2 + neu
+        return {"neg": F.try_divide(neg2, total), "neu": F.try_divide(neu, total), "pos": F.try_divide(pos2, total)}
+
+    @staticmethod
+    def shares_from_columns() -> dict:
         empty = F.size(F.col(TOKENS)) == 0
-        return F.struct(
-            F.when(empty, F.lit(0.0)).otherwise(round_half_even(neg2 / total, 3)).alias("neg"),
-            F.when(empty, F.lit(0.0)).otherwise(round_half_even(neu / total, 3)).alias("neu"),
-            F.when(empty, F.lit(0.0)).otherwise(round_half_even(pos2 / total, 3)).alias("pos"),
-        )
+        return {
+            k: F.when(empty, F.lit(0.0)).otherwise(round_half_even(F.col(f"_{k}_ratio"), 3)) for k in ("neg", "neu", "pos")
+        }
 
     def score(self, df: DataFrame, text: str = "text", shares: bool = False) -> DataFrame:
         """Add ``compound`` (null for null text) and, if asked, ``neg``,
         ``neu`` and ``pos`` shares; working columns are dropped."""
         scored = self.with_valences(df, text)
         null_text = F.col(text).isNull()
+        # The unrounded ratios get their own columns so that rounding, which
+        # reads its input several times, does not repeat the work behind it.
+        scored = scored.withColumn(RATIO, self.compound_ratio())
         scored = scored.withColumn(
             "compound", F.when(null_text, F.lit(None).cast("double")).otherwise(self.compound_from_columns())
         )
         if shares:
             scored = scored.withColumn(MASSES, self.masses_from_columns())
+            for name, ratio in self.share_ratios().items():
+                scored = scored.withColumn(f"_{name}_ratio", ratio)
             sh = self.shares_from_columns()
             for name in ("neg", "neu", "pos"):
                 scored = scored.withColumn(name, F.when(null_text, F.lit(None).cast("double")).otherwise(sh[name]))
