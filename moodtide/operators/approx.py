@@ -36,7 +36,8 @@ def heavy_hitter_hashtags(posts: DataFrame, group: str, support: float = 0.01) -
     """
     rows = posts.where(F.col("text").isNotNull()).select(group, hashtags(F.col("text")).alias("_tags"))
     totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = rows.select(group, F.explode("_tags").alias("tag")).groupBy(group, "tag").agg(
+    tags = rows.select(group, F.explode_outer("_tags").alias("tag")).where(F.col("tag").isNotNull())
+    counts = tags.groupBy(group, "tag").agg(
         F.count(F.lit(1)).alias("est_count")
     )
     cut = 0.95 * support

@@ -31,7 +31,11 @@ def token_valences(df: DataFrame, model: PolarityModel, text: str = "text", keep
     """
     scored = model.with_valences(df.where(F.col(text).isNotNull()), text)
     zipped = F.arrays_zip(F.col(P.TOKENS).alias("token"), F.col(P.BASE).alias("base"), F.col(P.FINAL).alias("final"))
-    return scored.select(*keep, F.posexplode(zipped).alias("position", "t")).select(
+    # posexplode_outer and a null test after it keep Spark from inferring a
+    # size filter on the array, which it would push below the projection and
+    # so run the scoring twice.
+    exploded = scored.select(*keep, F.posexplode_outer(zipped).alias("position", "t")).where(F.col("t").isNotNull())
+    return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
         F.col("t.token").alias("token"),
@@ -44,6 +48,5 @@ def lexicon_hits(df: DataFrame, model: PolarityModel, text: str = "text", keep=(
     """Explode each text into its lower-cased scoring tokens, with a flag
     for tokens that are lexicon entries."""
     toks = df.where(F.col(text).isNotNull()).withColumn(P.TOKENS, model.tokens(F.col(text)))
-    return toks.select(*keep, F.explode(F.transform(F.col(P.TOKENS), F.lower)).alias("token")).withColumn(
-        "known", F.col("token").isin(model.lexicon.tokens)
-    )
+    exploded = toks.select(*keep, F.explode_outer(F.transform(F.col(P.TOKENS), F.lower)).alias("token"))
+    return exploded.where(F.col("token").isNotNull()).withColumn("known", F.col("token").isin(model.lexicon.tokens))

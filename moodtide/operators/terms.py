@@ -47,23 +47,42 @@ def _term_applies(term: str, languages, tokens: Column, lang: Column) -> Column:
     return cond
 
 
-def matched_terms(text: Column, lang: Column, terms: list[tuple[str, list | None]]) -> Column:
+def matched_terms(tokens: Column, lang: Column, terms: list[tuple[str, list | None]]) -> Column:
     """Array of the terms of ``terms`` that a post mentions, in list order.
 
-    A term counts when its words match the post's tokens and its languages
-    are null (any language) or contain ``lang`` exactly.
+    ``tokens`` are the post's mention tokens (null for a null text).  A term
+    counts when its words match the tokens and its languages are null (any
+    language) or contain ``lang`` exactly.
     """
-    tokens = mention_tokens(text)
     hits = [F.when(_term_applies(t, langs, tokens, lang), F.lit(t)) for t, langs in terms]
     if not hits:
         return F.array().cast("array<string>")
-    return F.when(text.isNull(), F.array().cast("array<string>")).otherwise(
+    return F.when(tokens.isNull(), F.array().cast("array<string>")).otherwise(
         F.filter(F.array(*hits), lambda x: x.isNotNull())
     )
 
 
+def with_terms(posts: DataFrame, terms: list[tuple[str, list | None]], text: str = "text") -> DataFrame:
+    """Add ``terms``, the matched terms of each post.
+
+    The mention tokens are extracted once into their own column and shared
+    by every term's test, instead of once per term.
+    """
+    return (
+        posts.withColumn("_mention_tokens", mention_tokens(F.col(text)))
+        .withColumn("terms", matched_terms(F.col("_mention_tokens"), F.col("lang"), terms))
+        .drop("_mention_tokens")
+    )
+
+
 def explode_terms(posts: DataFrame, terms: list[tuple[str, list | None]]) -> DataFrame:
     """One row per (post row, matched term); posts without a match vanish."""
-    return posts.withColumn("_terms", matched_terms(F.col("text"), F.col("lang"), terms)).select(
-        "*", F.explode("_terms").alias("term")
-    ).drop("_terms")
+    # explode_outer plus a null test on its output: a plain explode makes
+    # Spark infer a size filter on the array and push it below the
+    # projection, which would run the matching twice.
+    return (
+        with_terms(posts, terms)
+        .select("*", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
+        .drop("terms")
+    )

@@ -427,7 +427,9 @@ def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` hashtags used by most English statuses each hour."""
     posts = filter_language(tables(spark, data_dir, "posts")).where(F.col("text").isNotNull())
     once = posts.select("post_id", "ts", "text").dropDuplicates(["post_id"])
-    tags = once.select(windows.floor_time(F.col("ts"), "1 hour").alias("window_start"), F.explode(hashtags(F.col("text"))).alias("tag"))
+    tags = once.select(
+        windows.floor_time(F.col("ts"), "1 hour").alias("window_start"), F.explode_outer(hashtags(F.col("text"))).alias("tag")
+    ).where(F.col("tag").isNotNull())
     counts = tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
     return _top_per_group(counts, "window_start", [F.col("n").desc(), F.col("tag")], k).select(
         "window_start", "rank", "tag", "n"
@@ -450,7 +452,11 @@ def _term_rows(spark, data_dir, columns) -> DataFrame:
 
 
 def hourly_term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume and mean score for every tracked term."""
+    """Hourly volume and mean score for every tracked term.
+
+    Terms are matched before scoring, so posts that mention no term are
+    never scored; a post counts once under each term it mentions.
+    """
     rows = _term_rows(spark, data_dir, ["ts", "lang", "text"])
     s = scoring.sentiment_score(spread(rows), model(spark, data_dir))
     return s.groupBy(windows.floor_time(F.col("ts"), "1 hour").alias("window_start"), "term").agg(
@@ -477,8 +483,7 @@ def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, tracked = tables(spark, data_dir, "posts", "tracked_terms")
     wl = T.watch_list(tracked)
     once = posts.select("post_id", "ts", "lang", "text").dropDuplicates(["post_id"])
-    m = once.select(utc_day(F.col("ts")).alias("day"), F.array_sort(T.matched_terms(F.col("text"), F.col("lang"), wl)).alias("t"))
-    m = m.where(F.size("t") >= 2)
+    m = T.with_terms(once, wl).select(utc_day(F.col("ts")).alias("day"), F.array_sort("terms").alias("t"))
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(1), F.size("t") - 1),
@@ -488,7 +493,8 @@ def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        m.select("day", F.explode(pairs).alias("p"))
+        m.select("day", F.explode_outer(pairs).alias("p"))
+        .where(F.col("p").isNotNull())
         .groupBy("day", F.col("p.a").alias("term_a"), F.col("p.b").alias("term_b"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from moodtide.operators.filters import filter_language, track_terms
-from moodtide.operators.terms import matched_terms, normalize_terms
+from moodtide.operators.terms import normalize_terms, with_terms
 
 ROWS = [
     (1, "en", "So Happy!"),
@@ -58,5 +58,5 @@ def test_normalize_and_match_watch_list(spark):
     assert rows["happy"]["languages"] == ["en", "fr"]
     wl = [("coffee", None), ("happy", ["en", "fr"])]
     df = spark.createDataFrame([("en", "coffee and happy"), ("de", "Happy coffee"), (None, "happy")], "lang string, text string")
-    got = [r["m"] for r in df.select(matched_terms(F.col("text"), F.col("lang"), wl).alias("m")).collect()]
+    got = [r["terms"] for r in with_terms(df, wl).collect()]
     assert got == [["coffee", "happy"], ["coffee"], []]
