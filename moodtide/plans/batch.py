@@ -484,9 +484,10 @@ def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     wl = T.watch_list(tracked)
     once = posts.select("post_id", "ts", "lang", "text").dropDuplicates(["post_id"])
     m = T.with_terms(once, wl).select(utc_day(F.col("ts")).alias("day"), F.array_sort("terms").alias("t"))
+    firsts = F.when(F.size("t") >= 2, F.sequence(F.lit(1), F.size("t") - 1)).otherwise(F.array().cast("array<int>"))
     pairs = F.flatten(
         F.transform(
-            F.sequence(F.lit(1), F.size("t") - 1),
+            firsts,
             lambda i: F.transform(
                 F.slice("t", i + 1, F.size("t")), lambda b: F.struct(F.get("t", i - 1).alias("a"), b.alias("b"))
             ),
