@@ -23,7 +23,7 @@ WINDOW = "2 seconds"
 SLIDE = "2 seconds"
 TRIGGER_INTERVAL = "1 second"
 
-# Largest reference table (lexicon, modifier list, tracked terms) that is
+# Largest lookup table (lexicon, modifier list, tracked terms) that is
 # shipped inside the query plan as a literal.  Above it the jobs refuse to
 # inline the table, so no unbounded table is ever pulled to the driver.
 MAX_INLINE_ROWS = 200_000

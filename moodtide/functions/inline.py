@@ -1,6 +1,6 @@
-"""Small reference tables shipped inside the query plan.
+"""Small lookup tables shipped inside the query plan.
 
-The lexicon, the modifier words and the tracking list are reference tables
+The lexicon, the modifier words and the tracking list are lookup tables
 of bounded size.  They are read once, with their size checked, and turned
 into literals, so scoring and term matching stay narrow (no shuffle, no join)
 and work unchanged on streams.  A table above the limit is refused instead of

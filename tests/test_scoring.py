@@ -6,7 +6,7 @@ from moodtide.functions.polarity import PolarityModel
 from moodtide.operators import scoring
 from moodtide.plans import batch
 from moodtide.plans.common import tables
-from tests import reference_scorer as ref
+from tests import plain_scorer as ref
 from tests.conftest import data_dir
 
 # A small lexicon with invented valences for hand-computed cases.
@@ -69,7 +69,7 @@ def test_shares_add_up_and_neutral_text(spark):
     assert [r for r in rows if r["text"] == "nothing here"][0]["neu"] == 1.0
 
 
-def _reference_tables(spark, d):
+def _rule_tables(spark, d):
     lex = {r["token"]: r["valence"] for r in tables(spark, d, "lexicon").collect()}
     mods = tables(spark, d, "modifiers").collect()
     degree = {r["word"]: r["amount"] for r in mods if r["kind"] in ("booster", "dampener")}
@@ -80,7 +80,7 @@ def _reference_tables(spark, d):
 
 def test_scores_match_independent_scorer_on_real_posts(spark):
     d = data_dir("sf0.01")
-    lex, degree, negators, contrast = _reference_tables(spark, d)
+    lex, degree, negators, contrast = _rule_tables(spark, d)
     got = batch.polarity_shares(spark, d).join(batch.polarity_scores(spark, d).dropDuplicates(["post_id"]), "post_id")
     texts = {r["post_id"]: r["text"] for r in tables(spark, d, "posts").where("text is not null").collect()}
     bad = []
@@ -94,7 +94,7 @@ def test_scores_match_independent_scorer_on_real_posts(spark):
 
 def test_token_valences_sum_to_raw_sum(spark):
     d = data_dir("sf0.001")
-    lex, degree, negators, contrast = _reference_tables(spark, d)
+    lex, degree, negators, contrast = _rule_tables(spark, d)
     tv = batch.token_valences(spark, d)
     sums = {r["post_id"]: r["s"] for r in tv.groupBy("post_id").agg(F.sum("final").alias("s")).collect()}
     posts = tables(spark, d, "posts").where("text is not null").dropDuplicates(["post_id"]).collect()
