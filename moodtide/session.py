@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for windows and dates, adaptive
 # execution to coalesce small shuffles and split skewed partitions.
@@ -41,25 +41,33 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sinks and stored tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory), which every executor can reach.  Only
-    when neither is set, as in a local test session, a fresh local folder is
-    made and registered as the checkpoint directory.
+    This is the folder named by ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory), which every executor must be able to reach.  A
+    session that runs on one machine may leave it unset and gets a temporary
+    folder there; on a cluster an unset folder is an error, because each
+    executor would write to its own disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="moodtide-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = tempfile.mkdtemp(prefix="moodtide-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of one job."""
-    path = f"{work_root(spark)}/moodtide/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """A fresh folder name under the work root for one run of one job."""
+    return f"{work_root(spark)}/moodtide/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    This cuts the lineage: what follows reads the files, so work done so far
+    is neither repeated nor lost with an executor.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
