@@ -45,7 +45,7 @@ def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     segment_bytes: int = SEGMENT_BYTES, records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write one record per row of ``pages`` to WARC files in folder ``path``.
+    """Write one record per row of ``pages`` to gzipped WARC files in folder ``path``.
 
     The payload is the page in UTF-8; a null page is empty.  Of equal payloads
     of at least 100 bytes the one with the smallest id is a response, and the
@@ -90,7 +90,7 @@ def write_archives(
     record_id = F.when(n > 1, page(F.col("id"), _text("/", n))).otherwise(page(F.col("id")))
     # The writer ends each row with the two line ends that close a record.
     records = rows.select(_record(kind, record_id, fields, block).cast("string").alias("value"))
-    records.write.option("lineSep", CRLF + CRLF).option("maxRecordsPerFile", records_per_file).text(path)
+    records.write.options(lineSep=CRLF + CRLF, maxRecordsPerFile=records_per_file, compression="gzip").text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
