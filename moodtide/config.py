@@ -23,7 +23,10 @@ WINDOW = "2 seconds"
 SLIDE = "2 seconds"
 TRIGGER_INTERVAL = "1 second"
 
-# Largest lookup table (lexicon, modifier list, tracked terms) that is
+# Landed files that one micro-batch of a replay reads at most.
+MAX_FILES_PER_TRIGGER = 1000
+
+# Largest lookup table (lexicon, modifier list) that is
 # shipped inside the query plan as a literal.  Above it the jobs refuse to
 # inline the table, so no unbounded table is ever pulled to the driver.
 MAX_INLINE_ROWS = 200_000

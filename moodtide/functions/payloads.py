@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A plain or exponent decimal: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.  Nothing else.
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinity, spelled out, any case, optional sign.
-NON_FINITE = r"^[+-]?(nan|infinity)$"
+NON_FINITE = r"^[+-]?(nan|infinity)\z"
 OUTER_SPACE = r"^\s+|\s+$"
 
 MISSING = "missing"

@@ -9,6 +9,8 @@ window over that bounded series.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,35 +67,36 @@ def shift_alerts(
     ).select("window_start", "n", "mean", "prev_mean", "change")
 
 
-# Weights below alpha * (1 - alpha)**HORIZON are beneath double precision
-# for a mean in [0, 1]; 200 steps is enough for alpha >= 0.17.
-def _horizon(alpha: float) -> int:
-    import math
-
-    return max(1, min(5000, int(math.ceil(math.log(1e-18) / math.log(1.0 - alpha))) + 1))
+# A block of the smoothed series ends before its weights leave double range.
+LOG_RANGE = 400.0
+LONGEST_BLOCK = 65_536
 
 
 def ewma(means: DataFrame, alpha: float = 0.2, order: str = "window_start", value: str = "mean") -> DataFrame:
     """Exponentially weighted mean of a series: ``e_1 = m_1``,
-    ``e_i = alpha * m_i + (1 - alpha) * e_(i-1)``.
+    ``e_i = alpha * m_i + (1 - alpha) * e_(i-1)``, over the full history.
 
-    Unrolled, ``e_i = (1-alpha)^(i-1) m_1 + sum_{j>=2} alpha (1-alpha)^(i-j) m_j``.
-    Terms older than the horizon weigh less than 1e-18 and are left out, so
-    each row needs only a bounded frame of previous rows.
+    The series is cut into blocks.  Within a block a running sum of values that
+    are weighted up by their age gives each smoothed value but for what came
+    before; the last values of the blocks, one row each, are then chained.
     """
-    h = _horizon(alpha)
-    w = Window.orderBy(order)
-    idx = means.withColumn("_i", F.row_number().over(w))
-    frame = w.rowsBetween(-h, 0)
-    idx = idx.withColumn("_hist", F.collect_list(F.struct(F.col("_i").alias("j"), F.col(value).alias("m"))).over(frame))
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must be over 0 and at most 1")
+    if alpha == 1:
+        return means.withColumn("ewma", F.col(value).cast("double"))
     keep = 1.0 - alpha
-    contrib = F.aggregate(
-        F.col("_hist"),
-        F.lit(0.0),
-        lambda acc, x: acc
-        + F.when(x["j"] == 1, F.pow(F.lit(keep), F.col("_i") - 1)).otherwise(
-            F.lit(alpha) * F.pow(F.lit(keep), F.col("_i") - x["j"])
-        )
-        * x["m"],
-    )
-    return idx.withColumn("ewma", contrib).drop("_i", "_hist")
+    length = max(1, min(LONGEST_BLOCK, int(LOG_RANGE / -math.log(keep))))
+    at = F.row_number().over(Window.orderBy(order)) - 1
+    rows = means.withColumn("_at", at).withColumn("_block", F.floor(F.col("_at") / length)).withColumn("_place", F.col("_at") % length)
+    # The first value stands for all that came before it.
+    weight = F.when(F.col("_at") == 0, F.lit(1.0)).otherwise(F.lit(alpha))
+    upto = Window.partitionBy("_block").orderBy("_place")
+    own = F.sum(weight * F.col(value) * F.pow(F.lit(keep), -F.col("_place"))).over(upto) * F.pow(F.lit(keep), F.col("_place"))
+    rows = rows.withColumn("_own", own)
+    ends = rows.where(F.col("_place") == length - 1).select((F.col("_block") + 1).alias("_block"), F.col("_own").alias("_end"))
+    before = F.collect_list("_end").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0))
+    chained = F.aggregate(before, F.lit(0.0), lambda e, end: e * keep**length + end)
+    carried = ends.select("_block", chained.alias("_carried"))
+    rows = rows.join(carried, "_block", "left")
+    smooth = F.col("_own") + F.coalesce("_carried", F.lit(0.0)) * F.pow(F.lit(keep), F.col("_place") + 1)
+    return rows.withColumn("ewma", smooth).drop("_at", "_block", "_place", "_own", "_carried")

@@ -2,9 +2,8 @@
 
 The list is entered by users, so it is cleaned first: trimmed, inner white
 space folded, lower-cased, empty terms dropped and duplicates merged, with
-the union of their languages (null meaning any language).  The cleaned
-list is small by nature and is shipped inside the plan; matching is then a
-narrow, per-row test that also runs on streams.
+the union of their languages (null meaning any language).  Posts are matched by
+a join on words, so the cost does not grow with the number of terms.
 """
 
 from __future__ import annotations
@@ -12,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.config import MAX_INLINE_ROWS
-from moodtide.functions.inline import bounded_rows
-from moodtide.functions.text import mention_tokens, term_match
+from moodtide.functions.text import mention_tokens
 
 UNICODE_SPACE = r"[\p{IsWhite_Space}]+"
 
@@ -34,55 +31,31 @@ def normalize_terms(tracked_terms: DataFrame) -> DataFrame:
     )
 
 
-def watch_list(tracked_terms: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[tuple[str, list | None]]:
-    """The cleaned list as ``(term, languages)`` pairs, size-checked."""
-    rows = bounded_rows(normalize_terms(tracked_terms).select("term", "languages"), "tracked term list", limit)
-    return sorted((r["term"], list(r["languages"]) if r["languages"] is not None else None) for r in rows)
+def match_terms(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """One row per post row and term that it mentions, with column ``term``.
 
-
-def _term_applies(term: str, languages, tokens: Column, lang: Column) -> Column:
-    cond = term_match(tokens, term)
-    if languages is not None:
-        cond = cond & lang.isin(list(languages)) if languages else F.lit(False)
-    return cond
-
-
-def matched_terms(tokens: Column, lang: Column, terms: list[tuple[str, list | None]]) -> Column:
-    """Array of the terms of ``terms`` that a post mentions, in list order.
-
-    ``tokens`` are the post's mention tokens (null for a null text).  A term
-    counts when its words match the tokens and its languages are null (any
-    language) or contain ``lang`` exactly.
-    """
-    hits = [F.when(_term_applies(t, langs, tokens, lang), F.lit(t)) for t, langs in terms]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.when(tokens.isNull(), F.array().cast("array<string>")).otherwise(
-        F.filter(F.array(*hits), lambda x: x.isNotNull())
-    )
-
-
-def with_terms(posts: DataFrame, terms: list[tuple[str, list | None]], text: str = "text") -> DataFrame:
-    """Add ``terms``, the matched terms of each post.
-
-    The mention tokens are extracted once into their own column and shared
-    by every term's test, instead of once per term.
+    ``terms`` is a cleaned list (see :func:`normalize_terms`) of any length.  Each
+    distinct word of a post is joined to the terms that begin with it, and the
+    whole term is then tested on that row: all its words must match, in any order,
+    and its languages must be null (any) or contain ``lang`` exactly.  A bare word
+    also matches its ``#`` and ``@`` forms.
     """
-    return (
-        posts.withColumn("_mention_tokens", mention_tokens(F.col(text)))
-        .withColumn("terms", matched_terms(F.col("_mention_tokens"), F.col("lang"), terms))
-        .drop("_mention_tokens")
+    words = F.split("term", " ")
+    terms = terms.select("term", F.col("languages").alias("_languages"), words.alias("_words"), bare(words[0]).alias("_word"))
+    tokens = F.col("_tokens")
+    rows = posts.withColumn("_tokens", mention_tokens(F.col(text)))
+    rows = rows.withColumn("_word", F.explode_outer(F.array_distinct(F.transform(tokens, bare))))
+    # A word that is a term's own must not lose its mark on the way.
+    whole = F.forall(
+        "_words",
+        lambda w: F.when(w.rlike("^[#@]"), F.array_contains(tokens, w)).otherwise(
+            F.arrays_overlap(tokens, F.array(w, F.concat(F.lit("#"), w), F.concat(F.lit("@"), w)))
+        ),
     )
+    spoken = F.col("_languages").isNull() | F.coalesce(F.array_contains("_languages", F.col("lang")), F.lit(False))
+    return rows.join(terms, "_word").where(spoken & whole).drop("_word", "_tokens", "_words", "_languages")
 
 
-def explode_terms(posts: DataFrame, terms: list[tuple[str, list | None]]) -> DataFrame:
-    """One row per (post row, matched term); posts without a match vanish."""
-    # explode_outer plus a null test on its output: a plain explode makes
-    # Spark infer a size filter on the array and push it below the
-    # projection, which would run the matching twice.
-    return (
-        with_terms(posts, terms)
-        .select("*", F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
-        .drop("terms")
-    )
+def bare(word: Column) -> Column:
+    """A word without the mark of a hashtag or mention."""
+    return F.regexp_replace(word, "^[#@]", "")

@@ -50,12 +50,16 @@ def merge_load(
     """Merge one load into ``table`` and return the new snapshot.
 
     ``partials`` holds this load's rows reduced per key; ``combine`` turns
-    the partials of all loads (for the touched keys) into final rows.
+    the partials of all loads (for the touched keys) into final rows.  Column
+    ``_written_by`` names the newest load that has the key; load ids sort in the
+    order of the loads.
     """
     partials.write.mode("overwrite").parquet(f"{table}/loads/load={load_id}")
     all_partials = spark.read.parquet(f"{table}/loads")
     touched = spark.read.parquet(f"{table}/loads/load={load_id}").select(*key).distinct()
-    fresh = combine(all_partials.join(touched, key, "left_semi")).withColumn("_written_by", F.lit(load_id))
+    all_partials = all_partials.join(touched, key, "left_semi")
+    newest = all_partials.groupBy(*key).agg(F.max(F.col("load").cast("string")).alias("_written_by"))
+    fresh = combine(all_partials).join(newest, key)
     current = read_current(spark, table)
     if current is None:
         merged = fresh

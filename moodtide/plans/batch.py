@@ -16,8 +16,11 @@ from moodtide.functions.polarity import rescale
 from moodtide.functions.text import hashtags
 from moodtide.operators import approx, records, scoring, series, terms as T, windows
 from moodtide.operators.filters import filter_language, project_text, select_posts, track_terms
-from moodtide.plans.common import model, spread, tables, utc_day
+from moodtide.plans.common import first_delivery, model, spread, tables, utc_day
+from moodtide.plans.loads import merge_status_lines
+from moodtide.session import new_run_dir, stored
 from moodtide.sources import status_lines as S
+from moodtide.sources.topics import read_topic, to_records, write_records
 
 MEANS = ("window_start", "window_end", "n", "score_sum", "mean")
 
@@ -78,8 +81,8 @@ def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post and token: lexicon valence and valence after the rules."""
-    posts = tables(spark, data_dir, "posts").select("post_id", "text").where(F.col("text").isNotNull())
-    once = posts.dropDuplicates(["post_id"])
+    posts = tables(spark, data_dir, "posts").where(F.col("text").isNotNull())
+    once = first_delivery(posts, "text")
     return scoring.token_valences(once, model(spark, data_dir))
 
 
@@ -177,11 +180,9 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports over scored English posts ------------------------------------------
 
 
-def _english_scored(spark, data_dir, keep=("post_id", "ts"), dedupe: bool = False) -> DataFrame:
+def _english_scored(spark, data_dir, keep=("post_id", "ts")) -> DataFrame:
     posts = filter_language(tables(spark, data_dir, "posts")).where(F.col("text").isNotNull())
     posts = posts.select(*keep, "text")
-    if dedupe:
-        posts = posts.dropDuplicates(["post_id"])
     return scoring.sentiment_score(spread(posts), model(spark, data_dir))
 
 
@@ -219,24 +220,24 @@ def top_sentiment_words(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def most_negative_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per day, the ``k`` English posts with the lowest compound."""
-    s = _english_scored(spark, data_dir, keep=("post_id", "ts"), dedupe=True)
+    s = first_delivery(_english_scored(spark, data_dir, keep=("post_id", "ts", "arrived_at")), "ts", "compound", "text")
     s = s.withColumn("day", utc_day(F.col("ts")))
     top = _top_per_group(s, "day", [F.col("compound"), F.col("post_id")], k)
     return top.select("day", "rank", "post_id", "compound", "text")
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean score per author of English posts, each status once."""
-    posts = (
-        filter_language(tables(spark, data_dir, "posts"))
-        .where(F.col("text").isNotNull() & F.col("author_id").isNotNull())
-        .select("post_id", "author_id", "text")
-        .dropDuplicates(["post_id"])
-    )
-    s = scoring.sentiment_score(spread(posts), model(spark, data_dir))
+    """Mean score per author of English posts, each status once.
+
+    Posts are scored before repeats are removed, so no text is shuffled, and the
+    counts per author are stored, so the total does not scan the posts again.
+    """
+    s = _english_scored(spark, data_dir, keep=("post_id", "author_id", "arrived_at")).where(F.col("author_id").isNotNull())
+    s = first_delivery(s, "author_id", "score")
     per_author = s.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("n_posts"), windows.exact_sum(F.col("score")).alias("_sum")
     )
+    per_author = stored(per_author, "author_scores")
     total = per_author.select(F.sum("n_posts")).scalar()
     return per_author.select(
         "author_id",
@@ -353,10 +354,11 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_volume(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most statuses and their share."""
     posts = tables(spark, data_dir, "posts").where(F.col("author_id").isNotNull())
-    once = posts.select("post_id", "author_id", "lang").dropDuplicates(["post_id"])
+    once = first_delivery(posts, "author_id", "lang")
     per_author = once.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("lang") == "en").alias("n_en")
     )
+    per_author = stored(per_author, "author_posts")
     total = per_author.select(F.sum("n_posts")).scalar()
     order = [F.col("n_posts").desc(), F.col("author_id")]
     top = per_author.orderBy(*order).limit(k)
@@ -371,15 +373,9 @@ def author_volume(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per status id: its first delivery and how many there were."""
-    posts = tables(spark, data_dir, "posts")
-    return posts.groupBy("post_id").agg(
-        F.first("ts").alias("ts"),
-        F.min("arrived_at").alias("arrived_at"),
-        F.first("lang").alias("lang"),
-        F.first("author_id").alias("author_id"),
-        F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    first = F.min_by(F.struct("ts", "arrived_at", "lang", "author_id", "text"), F.col("arrived_at"))
+    posts = tables(spark, data_dir, "posts").groupBy("post_id").agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    return posts.select("post_id", "first.*", "deliveries")
 
 
 def late_rows_report(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
@@ -426,9 +422,9 @@ def distinct_authors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` hashtags used by most English statuses each hour."""
     posts = filter_language(tables(spark, data_dir, "posts")).where(F.col("text").isNotNull())
-    once = posts.select("post_id", "ts", "text").dropDuplicates(["post_id"])
+    once = first_delivery(posts.select("post_id", "ts", "arrived_at", hashtags(F.col("text")).alias("tags")), "ts", "tags")
     tags = once.select(
-        windows.floor_time(F.col("ts"), "1 hour").alias("window_start"), F.explode_outer(hashtags(F.col("text"))).alias("tag")
+        windows.floor_time(F.col("ts"), "1 hour").alias("window_start"), F.explode_outer("tags").alias("tag")
     ).where(F.col("tag").isNotNull())
     counts = tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n"))
     return _top_per_group(counts, "window_start", [F.col("n").desc(), F.col("tag")], k).select(
@@ -447,8 +443,7 @@ def hashtag_heavy_hitters_approx(spark: SparkSession, data_dir: str, support: fl
 
 def _term_rows(spark, data_dir, columns) -> DataFrame:
     posts, tracked = tables(spark, data_dir, "posts", "tracked_terms")
-    wl = T.watch_list(tracked)
-    return T.explode_terms(posts.select(*columns), wl)
+    return T.match_terms(posts.select(*columns), T.normalize_terms(tracked))
 
 
 def hourly_term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,13 +472,14 @@ def term_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, pairs of tracked terms mentioned by the same status.
 
-    Pairs are formed inside one status from its matched terms, whose number
-    is bounded by the watch list, never across statuses.
+    Pairs are formed inside one status from its matched terms, never across
+    statuses.  A status counts as its first delivery has it.
     """
-    posts, tracked = tables(spark, data_dir, "posts", "tracked_terms")
-    wl = T.watch_list(tracked)
-    once = posts.select("post_id", "ts", "lang", "text").dropDuplicates(["post_id"])
-    m = T.with_terms(once, wl).select(utc_day(F.col("ts")).alias("day"), F.array_sort("terms").alias("t"))
+    rows = _term_rows(spark, data_dir, ["post_id", "ts", "arrived_at", "lang", "text"])
+    # All terms of one delivery share its arrival, so the smallest key picks them.
+    per_delivery = rows.groupBy("post_id", "arrived_at").agg(F.min("ts").alias("ts"), F.array_sort(F.collect_set("term")).alias("t"))
+    posts = tables(spark, data_dir, "posts").groupBy("post_id").agg(F.min("arrived_at").alias("arrived_at"))
+    m = per_delivery.join(posts, ["post_id", "arrived_at"]).select(utc_day(F.col("ts")).alias("day"), "t")
     firsts = F.when(F.size("t") >= 2, F.sequence(F.lit(1), F.size("t") - 1)).otherwise(F.array().cast("array<int>"))
     pairs = F.flatten(
         F.transform(
@@ -534,9 +530,10 @@ def sampled_sliding_mean(spark: SparkSession, data_dir: str, window: str = "2 se
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str, window: str = WINDOW) -> DataFrame:
-    """The (window end, mean) series of the tumbling means, in time order."""
+    """The (window end, mean) series of the tumbling means: stored as it is
+    computed, and put in time order when it is read."""
     means = windows.tumbling_mean(_scores(spark, data_dir), "timestamp", "score", window)
-    return windows.sentiment_timeline(means).orderBy("ts")
+    return stored(windows.sentiment_timeline(means), "timeline").orderBy("ts")
 
 
 def daily_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,21 +574,27 @@ def median_score_approx(spark: SparkSession, data_dir: str, accuracy: int = 10_0
 
 def read_topic_job(spark: SparkSession, data_dir: str, topic: str = "sentiment") -> DataFrame:
     """Every record of a topic from its landed records, bytes unchanged."""
-    from moodtide.sources.topics import read_topic
-
     return read_topic(spark, topic, path=f"{data_dir.rstrip('/')}/score_records.parquet").select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
 
 
+def quarantined(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows of ``df`` that have a reason to the shared work folder."""
+    df.where(F.col("reason").isNotNull()).write.parquet(new_run_dir(df.sparkSession, f"quarantine/{name}"))
+    return df
+
+
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded texts of the tweet topic with a rejection reason."""
-    return records.decode_records(tables(spark, data_dir, "tweet_records"))
+    """Decoded texts of the tweet topic; what cannot be decoded has a reason and
+    is also written to a quarantine."""
+    return quarantined(records.decode_records(tables(spark, data_dir, "tweet_records")), "tweet_records")
 
 
 def parse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the sentiment topic with a rejection reason."""
-    return records.parse_scores(tables(spark, data_dir, "score_records"))
+    """Scores of the sentiment topic; what is no score has a reason and is also
+    written to a quarantine."""
+    return quarantined(records.parse_scores(tables(spark, data_dir, "score_records")), "score_records")
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -628,26 +631,40 @@ def tweet_topic_window_mean(spark: SparkSession, data_dir: str, window: str = WI
 
 
 def write_topic_job(spark: SparkSession, data_dir: str, topic: str = "tweet") -> DataFrame:
-    """Post texts encoded as keyless UTF-8 messages on a topic."""
-    from moodtide.sources.topics import to_records
-
+    """Post texts published as keyless UTF-8 messages on a topic, as its records
+    folder has them afterwards."""
     posts = tables(spark, data_dir, "posts").where(F.col("text").isNotNull())
-    return to_records(posts, topic, value="text").select("key", "value", "topic")
+    folder = new_run_dir(spark, f"topics/{topic}")
+    write_records(to_records(posts, topic, value="text"), path=folder)
+    return read_topic(spark, topic, path=folder).select("key", "value", "topic")
 
 
 # -- raw feed lines ---------------------------------------------------------------
 
 
+def sorted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed lines by kind, parsed once.  The unusable ones go to a quarantine
+    and the lines per outcome to a report, both in the shared work folder."""
+    lines = stored(S.classify_lines(tables(spark, data_dir, "status_lines")), "status_lines")
+    S.quarantine_status_lines(lines).write.parquet(new_run_dir(spark, "quarantine/status_lines"))
+    S.line_counts(lines).write.parquet(new_run_dir(spark, "reports/status_lines"))
+    return lines
+
+
 def parse_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status rows of the raw feed lines."""
-    return S.parse_status_lines(tables(spark, data_dir, "status_lines"))
+    return S.parse_status_lines(sorted_lines(spark, data_dir))
 
 
 def quarantine_status_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable raw feed lines with a reason."""
-    return S.quarantine_status_lines(tables(spark, data_dir, "status_lines"))
+    return S.quarantine_status_lines(sorted_lines(spark, data_dir))
 
 
 def merge_statuses_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current statuses: repeats merged, deleted statuses removed."""
-    return S.current_statuses(tables(spark, data_dir, "status_lines"))
+    """Current statuses: the feed lines merged into a statuses table, repeats as
+    one and deleted statuses removed.  What the deletes did is a report in the
+    shared work folder."""
+    lines = stored(S.classify_lines(tables(spark, data_dir, "status_lines")), "status_lines")
+    S.delete_report(lines).write.parquet(new_run_dir(spark, "reports/deletes"))
+    return merge_status_lines(spark, new_run_dir(spark, "statuses"), "first", lines).drop("_written_by")

@@ -22,18 +22,21 @@ def model(spark: SparkSession, data_dir: str) -> PolarityModel:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
+    """Deal rows out before CPU-heavy work when the session asks for it.
 
-    A scan yields one partition per file split; a small table stored as one
-    row group would leave every core but one idle while texts are scored.
-    Only when the input has fewer partitions than the cluster has cores is
-    it redistributed; a large input keeps its scan partitioning and pays no
-    shuffle.
+    A small table stored as one row group is read by one core.  Setting
+    ``moodtide.scoring.partitions`` deals its rows to that many tasks; unset, as
+    for large tables, the scan's partitions stay and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("moodtide.scoring.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
+
+
+def first_delivery(posts: DataFrame, *columns: str) -> DataFrame:
+    """``post_id`` and ``columns`` as its earliest delivery has them.  Later
+    deliveries of a status may lack a text or a language."""
+    first = F.min_by(F.struct(*columns), F.col("arrived_at"))
+    return posts.groupBy("post_id").agg(first.alias("_first")).select("post_id", "_first.*")
 
 
 def utc_day(ts) -> F.Column:

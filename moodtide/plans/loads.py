@@ -25,24 +25,15 @@ def merge_scored_posts(spark: SparkSession, table: str, load_id: str, posts: Dat
     null text), the earliest arrival and the number of deliveries, summed
     over loads.
     """
-    per_id = posts.groupBy("post_id").agg(
-        F.first("ts").alias("ts"),
-        F.first("lang").alias("lang"),
-        F.first("text").alias("text"),
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    first = F.min_by(F.struct("ts", "lang", "text", F.col("arrived_at").alias("first_arrived_at")), F.col("arrived_at"))
+    per_id = posts.groupBy("post_id").agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    per_id = per_id.select("post_id", "first.*", "deliveries")
     partials = scoring.sentiment_score(per_id, model).drop("compound")
 
     def combine(p: DataFrame) -> DataFrame:
-        return p.groupBy("post_id").agg(
-            F.first("ts").alias("ts"),
-            F.first("lang").alias("lang"),
-            F.first("text").alias("text"),
-            F.first("score").alias("score"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            F.sum("deliveries").cast("bigint").alias("deliveries"),
-        )
+        first = F.min_by(F.struct("ts", "lang", "text", "score", "first_arrived_at"), F.col("first_arrived_at"))
+        merged = p.groupBy("post_id").agg(first.alias("first"), F.sum("deliveries").cast("bigint").alias("deliveries"))
+        return merged.select("post_id", "first.*", "deliveries")
 
     return merge_load(spark, table, load_id, partials, ["post_id"], combine)
 
@@ -65,3 +56,30 @@ def merge_timeline(spark: SparkSession, table: str, load_id: str, records: DataF
         )
 
     return merge_load(spark, table, load_id, partials, ["window_start"], combine)
+
+
+def merge_status_lines(spark: SparkSession, table: str, load_id: str, classified: DataFrame) -> DataFrame:
+    """Merge a load of classified feed lines into the statuses table.
+
+    A status takes its columns from the line received first (ties: smaller file,
+    then smaller line number) and counts its lines as ``deliveries``.  A delete
+    notice removes its id whatever the order of status and notice, also when they
+    come in different loads; deletes of unknown ids change nothing.
+    """
+    columns = ("ts", "lang", "author_id", "text")
+    line = F.struct("received_at", "source_file", "line_no", *columns)
+    known = F.col("kind") == "status"
+    rows = classified.where(known | F.col("delete_id").isNotNull())
+    partials = rows.groupBy(F.when(known, F.col("post_id")).otherwise(F.col("delete_id")).alias("post_id")).agg(
+        F.min(F.when(known, line)).alias("line"), F.count_if(known).alias("deliveries"), F.bool_or(~known).alias("deleted")
+    )
+
+    def combine(p: DataFrame) -> DataFrame:
+        merged = p.groupBy("post_id").agg(
+            F.min("line").alias("line"), F.sum("deliveries").cast("bigint").alias("deliveries"), F.bool_or("deleted").alias("deleted")
+        )
+        return merged.where("NOT deleted AND line IS NOT NULL").select(
+            "post_id", *[f"line.{c}" for c in columns], F.col("line.received_at").alias("first_received_at"), "deliveries"
+        )
+
+    return merge_load(spark, table, load_id, partials, ["post_id"], combine)

@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from moodtide.config import AVERAGE_TOPIC, SENTIMENT_TOPIC, TWEET_TOPIC
+from moodtide.config import AVERAGE_TOPIC, MAX_FILES_PER_TRIGGER, SENTIMENT_TOPIC, TWEET_TOPIC
+from moodtide.functions.payloads import score_columns
 from moodtide.operators import terms as T
 from moodtide.operators import windows
-from moodtide.operators.records import valid_scores
+from moodtide.operators.records import rejected_scores, valid_scores
 from moodtide.plans.common import model, tables
 from moodtide.schemas import POSTS, RECORDS
-from moodtide.session import ensure_utc
+from moodtide.session import ensure_utc, stored
 from moodtide.sources.posts import read_posts
-from moodtide.sources.topics import decode_means, means_as_records, publish_means, read_topic, subscribe_means
+from moodtide.sources.tables import stream_path
+from moodtide.sources.topics import publish_means, read_topic, subscribe_means
 from moodtide.streaming import jobs
 from moodtide.streaming.replay import END_OF_INPUT, Replay, batch_writer, run_available
 
@@ -31,12 +32,12 @@ SCORE_MARKER = {"value": b"0.5", "topic": SENTIMENT_TOPIC, "partition": -1, "off
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_posts(spark, data_dir, streaming=True, glob="posts.parquet")
+    return read_posts(spark, stream_path(data_dir, "posts"), streaming=True, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
 def _topic(spark: SparkSession, data_dir: str, table: str, topic: str) -> DataFrame:
     ensure_utc(spark)
-    return read_topic(spark, topic, path=data_dir, streaming=True, glob=f"{table}.parquet")
+    return read_topic(spark, topic, path=stream_path(data_dir, table), streaming=True, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
 def _append(df: DataFrame, path: str, checkpoint: str):
@@ -120,20 +121,16 @@ def last_updates(updates: DataFrame, key: list[str]) -> DataFrame:
     return updates.groupBy(*key).agg(latest.alias("_r")).select(*key, "_r.*").drop("batch_id")
 
 
-def stream_arrival_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds", clock: str | None = "arrived_at") -> DataFrame:
-    """Means of kept posts by arrival window; nothing is ever late.
+def stream_arrival_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds") -> DataFrame:
+    """Means of kept posts by the window of their arrival; nothing is ever late.
 
-    Live, the arrival clock is the processing time (``clock=None``) and the
-    query runs every second in update mode.  Replaying landed posts, the
-    recorded ``arrived_at`` stands in for that clock.
+    The recorded ``arrived_at`` is the clock.  Files may be read in any order,
+    so no watermark drops a row: every window stays open until the replay ends,
+    and the result is its last update.
     """
     r = Replay(spark, "stream_arrival_mean")
-    posts = _posts(spark, data_dir)
-    if clock is None:
-        posts = posts.withColumn("_arrival", F.current_timestamp())
-        clock = "_arrival"
-    scored = jobs.scored_posts(posts, model(spark, data_dir), time=clock)
-    means = jobs.window_means(scored, window, None, watermark=window)
+    scored = jobs.scored_posts(_posts(spark, data_dir), model(spark, data_dir), time="arrived_at")
+    means = jobs.window_means(scored, window, None, watermark=None)
     writer = means.writeStream.outputMode("update").foreachBatch(batch_writer(r.path("updates"))).option(
         "checkpointLocation", r.checkpoint("updates")
     )
@@ -170,12 +167,11 @@ def stream_pipeline(spark: SparkSession, data_dir: str, window: str = "2 seconds
 def stream_term_counts(spark: SparkSession, data_dir: str, watermark: str = "12 hours") -> DataFrame:
     """Hourly mentions of every tracked term, emitted as hours close."""
     r = Replay(spark, "stream_term_counts")
-    wl = T.watch_list(tables(spark, data_dir, "tracked_terms"))
+    terms = stored(T.normalize_terms(tables(spark, data_dir, "tracked_terms")), "terms")
     posts = _posts(spark, data_dir).unionByName(r.control_source(POSTS))
-    counts = jobs.term_counts(posts, wl, "1 hour", watermark)
+    counts = jobs.term_counts(posts, terms, "1 hour", watermark)
     run_available(_append(counts, r.path("counts"), r.checkpoint("counts")))
-    marker_term = wl[0][0] if wl else ""
-    r.end_input(POST_MARKER | {"text": marker_term, "lang": None}, POSTS)
+    r.end_input(POST_MARKER, POSTS)
     run_available(_append(counts, r.path("counts"), r.checkpoint("counts")))
     return spark.read.parquet(r.path("counts")).select("window_start", "term", "n")
 
@@ -192,12 +188,19 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, watermark: str = "12
     return spark.read.parquet(r.path("posts")).select(*[f.name for f in POSTS.fields])
 
 
-def stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected score payloads stored with position and reason while the
-    valid ones flow on to the window means."""
+def stream_reject_quarantine(spark: SparkSession, data_dir: str, window: str = "2 seconds", watermark: str = "1 hour") -> DataFrame:
+    """Rejected score payloads, stored with position and reason, while the valid
+    ones flow on to the window means (folder ``means`` of the run)."""
     r = Replay(spark, "stream_reject_quarantine")
+    good, bad = batch_writer(r.path("valid")), batch_writer(r.path("quarantine"))
+
+    def both(batch: DataFrame, batch_id: int) -> None:
+        bad(rejected_scores(batch), batch_id)
+        good(batch.where(score_columns(F.col("value"))[1].isNull()), batch_id)
+
     src = _topic(spark, data_dir, "score_records", SENTIMENT_TOPIC)
-    run_available(_append(jobs.rejected_scores(src), r.path("quarantine"), r.checkpoint("quarantine")))
+    run_available(src.writeStream.foreachBatch(both).option("checkpointLocation", r.checkpoint("quarantine")))
+    window_mean_replay(spark, read_topic(spark, SENTIMENT_TOPIC, path=r.path("valid"), streaming=True), r, window, watermark)
     return spark.read.parquet(r.path("quarantine")).select("partition", "offset", "timestamp", "value", "reason")
 
 
@@ -245,16 +248,3 @@ def read_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Replay(spark, "read_posts")
     run_available(_append(_posts(spark, data_dir), r.path("posts"), r.checkpoint("posts")))
     return spark.read.schema(POSTS).parquet(r.path("posts"))
-
-
-def dedupe_topic_records_stream(spark: SparkSession, data_dir: str, watermark: str = "1 hour") -> DataFrame:
-    """The tweet topic with replays removed, as a stream: seen offsets are
-    kept only while the watermark on the record time allows a replay."""
-    r = Replay(spark, "dedupe_topic_records")
-    src = _topic(spark, data_dir, "tweet_records", TWEET_TOPIC)
-    d = src.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    run_available(_append(d, r.path("records"), r.checkpoint("dedupe")))
-    return spark.read.parquet(r.path("records")).select("topic", "partition", "offset", "key", "value", "timestamp")
-
-
-__all__ = ["Window", "decode_means", "means_as_records"]

@@ -66,31 +66,6 @@ TRACKED_TERMS = T.StructType(
     ]
 )
 
-# The parts of a status object in a raw feed line that the parser reads.
-STATUS_JSON = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("id_str", T.StringType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("lang", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("truncated", T.BooleanType()),
-        T.StructField(
-            "user",
-            T.StructType(
-                [
-                    T.StructField("id", T.StringType()),
-                    T.StructField("handle", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("extended", T.StructType([T.StructField("full_text", T.StringType())])),
-        T.StructField("hashtags", T.ArrayType(T.StringType())),
-        T.StructField("delete", T.StringType()),
-        T.StructField("limit", T.StringType()),
-    ]
-)
-
 TABLE_SCHEMAS = {
     "posts": POSTS,
     "tweet_records": RECORDS,
@@ -100,6 +75,3 @@ TABLE_SCHEMAS = {
     "modifiers": MODIFIERS,
     "tracked_terms": TRACKED_TERMS,
 }
-
-# Window output shared by the windowed means.
-MEANS_COLUMNS = ("window_start", "window_end", "n", "score_sum", "mean")

@@ -59,8 +59,11 @@ def parse_created_at(s: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('status', 'notice' or 'quarantine'), ``reason`` and the
     parsed status columns to every line."""
-    v = F.try_parse_json(F.col("payload"))
-    df = lines.withColumn("_v", v)
+    # Parsing stops at the end of an object; as the first of two elements, text
+    # behind it makes the whole invalid.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",0]")))
+    alone = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    df = lines.withColumn("_v", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     is_notice = is_object & (F.variant_get(v, "$.delete", "variant").isNotNull() | F.variant_get(v, "$.limit", "variant").isNotNull())
@@ -98,13 +101,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "delete_id",
             F.when(F.col("_is_notice") & _is_integer(v, "$.delete.id"), F.variant_get(v, "$.delete.id", "bigint")),
         )
+        .drop("_v", "_is_object", "_is_notice")
     )
 
 
-def parse_status_lines(lines: DataFrame) -> DataFrame:
+def parse_status_lines(classified: DataFrame) -> DataFrame:
     """Status rows of raw feed lines, with the declared post columns."""
     return (
-        classify_lines(lines)
+        classified
         .where(F.col("kind") == "status")
         .select(
             "source_file",
@@ -119,53 +123,23 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_status_lines(lines: DataFrame) -> DataFrame:
+def quarantine_status_lines(classified: DataFrame) -> DataFrame:
     """Unusable lines, unchanged, each with one reason."""
     return (
-        classify_lines(lines)
+        classified
         .where(F.col("kind") == "quarantine")
         .select("source_file", "line_no", "received_at", "payload", "reason")
     )
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
+def line_counts(classified: DataFrame) -> DataFrame:
     """Lines per outcome: statuses, notices and each quarantine reason."""
-    c = classify_lines(lines)
-    return c.groupBy(F.coalesce(F.col("reason"), F.col("kind")).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    return classified.groupBy(F.coalesce(F.col("reason"), F.col("kind")).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def current_statuses(lines: DataFrame) -> DataFrame:
-    """The current statuses: repeated statuses merged, deleted ones removed.
-
-    Each post_id takes its columns from the line with the earliest
-    ``received_at`` (ties: smaller file, then smaller line number) and
-    counts its status lines as ``deliveries``.  A delete notice removes its
-    id whatever the order of status and notice; deletes of unknown ids
-    change nothing.  Both sides are keyed by post_id, so the anti join
-    shuffles only the ids of deletes.
-    """
-    c = classify_lines(lines)
-    statuses = c.where(F.col("kind") == "status")
-    order = F.struct("received_at", "source_file", "line_no")
-    merged = statuses.groupBy("post_id").agg(
-        F.min_by(F.struct("ts", "lang", "author_id", "text", "received_at"), order).alias("s"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    deletes = c.where(F.col("delete_id").isNotNull()).select(F.col("delete_id").alias("post_id")).distinct()
-    return merged.join(deletes, "post_id", "left_anti").select(
-        "post_id",
-        F.col("s.ts").alias("ts"),
-        F.col("s.lang").alias("lang"),
-        F.col("s.author_id").alias("author_id"),
-        F.col("s.text").alias("text"),
-        F.col("s.received_at").alias("first_received_at"),
-        "deliveries",
-    )
-
-
-def delete_report(lines: DataFrame) -> DataFrame:
+def delete_report(classified: DataFrame) -> DataFrame:
     """How many distinct deleted ids matched a status, and how many did not."""
-    c = classify_lines(lines)
+    c = classified
     ids = c.where(F.col("kind") == "status").select("post_id").distinct().withColumn("known", F.lit(True))
     deletes = c.where(F.col("delete_id").isNotNull()).select(F.col("delete_id").alias("post_id")).distinct()
     return (

@@ -20,13 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the landed files of ``name`` as a stream that picks up new files once.
-
-    The streaming file source watches a folder; ``pathGlobFilter`` restricts
-    it to the files of this table so that several tables can share a folder.
-    """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+def stream_path(data_dir: str, name: str) -> str:
+    """Where a stream finds the files of ``name``.  The pattern matches the
+    table itself, so it may be one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

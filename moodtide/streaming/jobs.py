@@ -1,7 +1,7 @@
 """The service's stages as streaming transformations and queries.
 
-Stage transformations take a streaming DataFrame and return one; the
-``start_*`` functions attach a sink and a checkpoint.  The same operators
+Stage transformations take a streaming DataFrame and return one; the caller
+attaches a sink and a checkpoint.  The same operators
 as in the batch jobs are used, so a stream and a batch over the same rows
 give the same answer.
 """
@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.config import AVERAGE_TOPIC, DEFAULT_LANGUAGES, DEFAULT_TERMS, SENTIMENT_TOPIC, TWEET_TOPIC
+from moodtide.config import DEFAULT_LANGUAGES, DEFAULT_TERMS, SENTIMENT_TOPIC, TWEET_TOPIC
 from moodtide.functions.payloads import decode_reason, decode_utf8, plain_decimal, score_columns
 from moodtide.functions.polarity import PolarityModel
 from moodtide.operators import scoring
 from moodtide.operators.filters import select_posts
-from moodtide.operators.terms import explode_terms
+from moodtide.operators.terms import match_terms
 from moodtide.operators.windows import exact_sum
 from moodtide.sources.topics import to_records
 
@@ -70,22 +70,16 @@ def valid_score_rows(records: DataFrame, time: str = "timestamp") -> DataFrame:
     return records.select(F.col(time).alias("timestamp"), score.alias("score"))
 
 
-def rejected_scores(records: DataFrame) -> DataFrame:
-    _, reason = score_columns(F.col("value"))
-    return records.select("partition", "offset", "timestamp", "value", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-
-
-def window_means(scores: DataFrame, window: str = "2 seconds", slide: str | None = None, watermark: str = "10 minutes") -> DataFrame:
+def window_means(scores: DataFrame, window: str = "2 seconds", slide: str | None = None, watermark: str | None = "10 minutes") -> DataFrame:
     """Stage 3: mean score per event-time window with a watermark.
 
     ``scores`` has ``timestamp`` and ``score`` (null for rejected payloads,
     which the aggregate skips rather than a filter, so the watermark sees
     every row).  State holds one (count, sum) per open window; append mode
-    emits each window once, after the watermark passes its end.
+    emits each window once, after the watermark passes its end.  Without a
+    watermark no row is ever late, and windows stay open (update mode).
     """
-    s = scores.withWatermark("timestamp", watermark)
+    s = scores.withWatermark("timestamp", watermark) if watermark else scores
     w = F.window("timestamp", window, slide) if slide else F.window("timestamp", window)
     return (
         s.groupBy(w.alias("w"))
@@ -107,9 +101,9 @@ def scored_posts(posts: DataFrame, model: PolarityModel, terms=DEFAULT_TERMS, la
     return scoring.sentiment_score(kept, model).select("timestamp", "score")
 
 
-def term_counts(posts: DataFrame, watch_list, size: str = "1 hour", watermark: str = "12 hours") -> DataFrame:
+def term_counts(posts: DataFrame, terms: DataFrame, size: str = "1 hour", watermark: str = "12 hours") -> DataFrame:
     """Mentions per tracked term per event-time window."""
-    rows = explode_terms(posts.withWatermark("ts", watermark).select("ts", "lang", "text"), watch_list)
+    rows = match_terms(posts.withWatermark("ts", watermark).select("ts", "lang", "text"), terms)
     return rows.groupBy(F.window("ts", size).alias("w"), "term").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "term", "n"
     )
@@ -135,18 +129,3 @@ def first_deliveries(posts: DataFrame, watermark: str = "12 hours") -> DataFrame
 
 def timeline_rows(means: DataFrame) -> DataFrame:
     return means.select(F.col("window_end").alias("ts"), F.col("mean").alias("sentiment"), "n")
-
-
-__all__ = [
-    "AVERAGE_TOPIC",
-    "ingest",
-    "score_records",
-    "rejected_records",
-    "valid_score_rows",
-    "rejected_scores",
-    "window_means",
-    "scored_posts",
-    "term_counts",
-    "first_deliveries",
-    "timeline_rows",
-]

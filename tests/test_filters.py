@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from moodtide.operators.filters import filter_language, track_terms
-from moodtide.operators.terms import normalize_terms, with_terms
+from moodtide.operators.terms import match_terms, normalize_terms
 
 ROWS = [
     (1, "en", "So Happy!"),
@@ -56,7 +56,6 @@ def test_normalize_and_match_watch_list(spark):
     assert set(rows) == {"coffee", "happy"}
     assert rows["coffee"]["term_ids"] == [1, 2] and rows["coffee"]["languages"] is None
     assert rows["happy"]["languages"] == ["en", "fr"]
-    wl = [("coffee", None), ("happy", ["en", "fr"])]
-    df = spark.createDataFrame([("en", "coffee and happy"), ("de", "Happy coffee"), (None, "happy")], "lang string, text string")
-    got = [r["terms"] for r in with_terms(df, wl).collect()]
-    assert got == [["coffee", "happy"], ["coffee"], []]
+    df = spark.createDataFrame([(1, "en", "coffee and happy"), (2, "de", "Happy coffee"), (3, None, "happy"), (4, "en", None)], "id int, lang string, text string")
+    got = sorted((r["id"], r["term"]) for r in match_terms(df, normalize_terms(tt)).collect())
+    assert got == [(1, "coffee"), (1, "happy"), (2, "coffee")]
