@@ -59,6 +59,16 @@ def sentiment_pipeline(
     return windows.window_stats(scored, "ts", "score", window, slide).select(*MEANS)
 
 
+def sentiment_pipeline_terms(spark: SparkSession, data_dir: str, window: str = WINDOW) -> DataFrame:
+    """Mean sentiment per window and tracked term, for the whole watch list."""
+    rows = _term_rows(spark, data_dir, ["ts", "lang", "text"])
+    s = scoring.sentiment_score(spread(rows), model(spark, data_dir))
+    s = windows.assign_windows(s, "ts", window)
+    return s.groupBy("window_start", "window_end", "term").agg(
+        F.count("score").alias("n"), windows.exact_sum(F.col("score")).alias("score_sum")
+    ).withColumn("mean", F.col("score_sum") / F.col("n"))
+
+
 def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound polarity of every post text (repeats included)."""
     posts = tables(spark, data_dir, "posts").select("post_id", "text").where(F.col("text").isNotNull())

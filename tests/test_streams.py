@@ -75,6 +75,19 @@ def test_rejected_scores_and_published_topics(spark, folder):
     assert heard == list(range(means.count()))
 
 
+def test_terms_add_up_to_the_single_term_job(spark, folder):
+    means = ("window_start", "n", "mean")
+    happy = batch.sentiment_pipeline_terms(spark, folder).where("term = 'happy'")
+    languages = {r.term: r.languages for r in batch.tracked_terms_normalize(spark, folder).collect()}["happy"]
+    posts = tables(spark, folder, "posts").select("lang").distinct()
+    known = [r.lang for r in posts.collect() if r.lang] if languages is None else languages
+    single = batch.sentiment_pipeline(spark, folder, languages=known)
+    if languages is not None:
+        assert rows(happy, *means) == rows(single, *means)
+    else:
+        assert happy.agg(F.sum("n")).first()[0] >= single.agg(F.sum("n")).first()[0]
+
+
 def test_hourly_terms(spark, folder):
     want = batch.hourly_term_sentiment(spark, folder)
     assert rows(streams.stream_term_counts(spark, folder, watermark="3 days"), "window_start", "term", "n") == rows(want, "window_start", "term", "n")
