@@ -3,9 +3,9 @@
 The distinct words of a batch are joined to one text, and its suffixes are
 sorted.  A binary search finds the range of suffixes that begin with a piece, and
 so all its occurrences, for every piece of the vocabulary at once.  Each occurrence
-is an edge over the text.  The edges are sorted by word, score and position, and
-relaxed: the best edge that joins two neighbouring symbols of a word is applied,
-until none is left.  That is the order in which a BPE model merges, so the ids
+is an edge over the text.  The edges are sorted by word and relaxed: of those that
+join two neighbouring symbols of a word, the one with the best score, and of equal
+ones the first, is applied, until none is left.  That is the order in which a BPE model merges, so the ids
 equal those of the ``sentencepiece`` library.
 
 Works with BPE models that fall back to bytes and whose pieces hold no space
@@ -27,8 +27,12 @@ from moodtide.llm.tokens import Remembered
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-WORDS_AT_ONCE = 50_000
-TEXTS_AT_ONCE = 256
+REMEMBERED = 300_000
+# One search for all pieces serves the new words of so many texts.
+TEXTS_AT_ONCE = 1024
+WORDS_AT_ONCE = 50_000  # below 2 ** 16, so that they sort fast
+# Decoding needs several numbers for each byte of its texts.
+DECODED_AT_ONCE = 128
 
 
 def points(text: str) -> np.ndarray:
@@ -38,13 +42,12 @@ def points(text: str) -> np.ndarray:
 def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
     """Places of all suffixes in the order of their first ``length`` characters.
     Ranks of prefixes are doubled: two ranks in a row rank a prefix twice as long."""
-    _, rank = np.unique(text, return_inverse=True)
-    rank, known = rank + 1, 1
+    rank, known = text - text.min() + 1, 1
     while True:
         after = np.zeros_like(rank)
         after[: max(0, len(rank) - known)] = rank[known:]
         key = rank << 32 | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         known *= 2
         if known >= length:
             return order
@@ -63,11 +66,14 @@ class Pieces:
         plain = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         if len(self.byte_ids) != 256 or any(SPACE in names[i].lstrip(SPACE) for i in plain):
             raise ValueError("only BPE models with byte pieces and leading spaces are supported")
-        self.single = {names[i]: i for i in plain if len(names[i]) == 1}
+        self.single = np.full(0x110001, -1, np.int32)  # by character; the last place is for none
+        for i in plain:
+            if len(names[i]) == 1:
+                self.single[ord(names[i])] = i
         joined = [i for i in plain if len(names[i]) > 1]
-        self.ids, self.lengths = np.array(joined), np.array([len(names[i]) for i in joined])
+        self.ids, self.lengths = np.array(joined), np.array([len(names[i]) for i in joined], np.int32)
         self.longest = int(self.lengths.max())
-        self.letters = np.full((len(joined), self.longest), -1, np.int64)
+        self.letters = np.full((len(joined), self.longest), -1, np.int32)
         for row, i in enumerate(joined):
             self.letters[row, : len(names[i])] = points(names[i])
         # Place of each piece in the order of merging; equal scores are equal.
@@ -77,12 +83,12 @@ class Pieces:
             texts[i] = bytes([value])
         self.sizes = np.array([len(t) for t in texts])
         self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(texts), np.uint8)
-        self.words = Remembered(self._words)
+        self.words = Remembered(self._words, REMEMBERED)
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every place where a piece occurs in ``text``: piece row and place."""
         order = sorted_suffixes(text, self.longest)
-        padded = np.r_[text, np.full(self.longest, -2)]
+        padded = np.r_[text, np.full(self.longest, -2)].astype(np.int32)
         column, bounds = np.arange(self.longest), []
         for after in (False, True):
             lo, hi = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(order))
@@ -97,7 +103,7 @@ class Pieces:
                 lo[open_[right]], hi[open_[~right]] = middle[right] + 1, middle[~right]
             bounds.append(lo)
         count = bounds[1] - bounds[0]
-        return np.repeat(np.arange(len(count)), count), order[ranges(bounds[0], count)]
+        return np.repeat(np.arange(len(count), dtype=np.int32), count), order[ranges(bounds[0], count)].astype(np.int32)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [self._some_words(words[lo : lo + WORDS_AT_ONCE]) for lo in range(0, len(words), WORDS_AT_ONCE)]
@@ -107,28 +113,29 @@ class Pieces:
         sizes = np.array([len(w) for w in words])
         # A number that is no character ends each word, so no piece crosses it.
         text = np.insert(points("".join(words)), np.cumsum(sizes), -1)
-        word = np.repeat(np.arange(len(words)), sizes + 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes + 1)
         piece, start = self.occurrences(text)
-        order = np.lexsort((start, self.turn[piece], word[start]))
+        order = np.argsort(word[start].astype(np.uint16), kind="stable")
         piece, start = piece[order], start[order]
-        end, of = start + self.lengths[piece], word[start]
+        end, of, turn = start + self.lengths[piece], word[start], self.turn[piece] << 32 | start
 
-        letters, which = np.unique(text, return_inverse=True)
-        symbol = np.array([self.single.get(chr(c), -1) if c >= 0 else -1 for c in letters])[which]
+        symbol = self.single[text]
         cut = np.ones(len(text), bool)  # places where a symbol begins
         while True:
             upto = np.cumsum(cut)
             joins = upto[end - 1] - upto[start] == 1  # exactly two symbols
             best = np.flatnonzero(joins)
-            best = best[np.r_[True, np.diff(of[best]) != 0]] if len(best) else best
             if not len(best):
                 break
+            heads = np.flatnonzero(np.r_[True, np.diff(of[best]) != 0])
+            first = np.minimum.reduceat(turn[best], heads)
+            best = best[turn[best] == np.repeat(first, np.diff(np.r_[heads, len(best)]))]
             cut[np.flatnonzero(cut)[upto[start[best]]]] = False
             symbol[start[best]] = self.ids[piece[best]]
             going = np.zeros(len(words), bool)
             going[of[best]] = True
             keep = going[of] & cut[start] & cut[end]
-            piece, start, end, of = piece[keep], start[keep], end[keep], of[keep]
+            piece, start, end, of, turn = piece[keep], start[keep], end[keep], of[keep], turn[keep]
 
         place = np.flatnonzero(cut & (text >= 0))
         ids, owner = symbol[place], word[place]
@@ -144,10 +151,15 @@ class Pieces:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of runs of ids.  The space that encoding puts first goes."""
-        sizes = self.sizes[ids]
-        data = self.bytes[ranges(self.starts[ids], sizes)].tobytes()
-        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
-        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends[:-1], ends[1:])]
+        texts, upto = [], np.r_[0, np.cumsum(counts)]
+        for lo in range(0, len(counts), DECODED_AT_ONCE):
+            part = upto[lo : lo + DECODED_AT_ONCE + 1]
+            own = ids[part[0] : part[-1]]
+            sizes = self.sizes[own]
+            data = self.bytes[ranges(self.starts[own], sizes)].tobytes()
+            ends = np.r_[0, np.cumsum(sizes)][part - part[0]]
+            texts += [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends[:-1], ends[1:])]
+        return texts
 
 
 _loaded: dict[str, Pieces] = {}

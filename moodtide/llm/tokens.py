@@ -32,8 +32,8 @@ class Remembered:
     many each has.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], most: int = REMEMBERED):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -42,7 +42,7 @@ class Remembered:
 
     def __call__(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of chunks, and each text's count."""
-        if len(self.place) > REMEMBERED:
+        if len(self.place) > self.most:
             self._forget()
         new = [c for c in set().union(*texts) if c not in self.place]
         if new:
