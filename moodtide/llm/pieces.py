@@ -9,7 +9,7 @@ ones the first, is applied, until none is left.  That is the order in which a BP
 equal those of the ``sentencepiece`` library.
 
 Works with BPE models that fall back to bytes and whose pieces hold no space
-after another character; others are refused.
+after another character and no line end beside one; others are refused.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from moodtide.llm.gray_index import ranges
 from moodtide.llm.tokens import Remembered
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 REMEMBERED = 300_000
 # One search for all pieces serves the new words of so many texts.
 TEXTS_AT_ONCE = 1024
@@ -39,20 +39,37 @@ def points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
 
 
-def sorted_suffixes(text: np.ndarray, length: int) -> np.ndarray:
+def packed(codes: np.ndarray, bits: int, count: int) -> np.ndarray:
+    """For each place, the codes of ``count`` characters from there as one number."""
+    padded, keys = np.r_[codes, np.zeros(count, np.int64)], np.zeros(len(codes), np.int64)
+    for i in range(count):
+        keys = keys << bits | padded[i : i + len(codes)]
+    return keys
+
+
+def sorted_suffixes(keys: np.ndarray, known: int, length: int) -> np.ndarray:
     """Places of all suffixes in the order of their first ``length`` characters.
-    Ranks of prefixes are doubled: two ranks in a row rank a prefix twice as long."""
-    rank, known = text - text.min() + 1, 1
+    ``keys`` ranks the first ``known`` ones.  Known prefixes are doubled: two ranks
+    in a row rank a prefix twice as long."""
     while True:
-        after = np.zeros_like(rank)
-        after[: max(0, len(rank) - known)] = rank[known:]
-        key = rank << 32 | after
-        order = np.argsort(key)
-        known *= 2
+        order = np.argsort(keys)
         if known >= length:
             return order
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.r_[1, key[order][1:] != key[order][:-1]])
+        rank = np.empty_like(keys)
+        rank[order] = np.cumsum(np.r_[1, np.diff(keys[order]) != 0])
+        keys = rank << 32
+        keys[: max(0, len(rank) - known)] |= rank[known:]
+        known *= 2
+
+
+def first_at_least(keys: np.ndarray, order: np.ndarray, target: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+    """Binary search for each target: the first of the places ``lo`` to ``hi`` in
+    ``order`` whose key is not below it, or ``hi``."""
+    while np.any(lo < hi):
+        middle = (lo + hi) // 2
+        less = (lo < hi) & (keys[order[np.minimum(middle, len(order) - 1)]] < target)
+        lo, hi = np.where(less, middle + 1, lo), np.where(less, hi, middle)
+    return lo
 
 
 class Pieces:
@@ -64,7 +81,7 @@ class Pieces:
         names = [sp.id_to_piece(i) for i in range(size)]
         self.byte_ids = np.array([i for i in range(size) if sp.is_byte(i)])
         plain = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
-        if len(self.byte_ids) != 256 or any(SPACE in names[i].lstrip(SPACE) for i in plain):
+        if len(self.byte_ids) != 256 or any(SPACE in names[i].lstrip(SPACE) or "\n" in names[i][:-1] + names[i][1:] for i in plain):
             raise ValueError("only BPE models with byte pieces and leading spaces are supported")
         self.single = np.full(0x110001, -1, np.int32)  # by character; the last place is for none
         for i in plain:
@@ -87,23 +104,32 @@ class Pieces:
 
     def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every place where a piece occurs in ``text``: piece row and place."""
-        order = sorted_suffixes(text, self.longest)
-        padded = np.r_[text, np.full(self.longest, -2)].astype(np.int32)
-        column, bounds = np.arange(self.longest), []
-        for after in (False, True):
-            lo, hi = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(order))
-            while np.any(lo < hi):
-                open_ = np.flatnonzero(lo < hi)
-                middle = (lo[open_] + hi[open_]) // 2
-                here = padded[order[middle][:, None] + column]
-                differ = (here != self.letters[open_]) & (column < self.lengths[open_, None])
-                at = differ.argmax(1)
-                row = np.arange(len(open_))
-                right = np.where(differ[row, at], here[row, at] < self.letters[open_, at], after)
-                lo[open_[right]], hi[open_[~right]] = middle[right] + 1, middle[~right]
-            bounds.append(lo)
-        count = bounds[1] - bounds[0]
-        return np.repeat(np.arange(len(count), dtype=np.int32), count), order[ranges(bounds[0], count)].astype(np.int32)
+        code = np.zeros(0x110001, np.int64)
+        code[text] = 1
+        code[-1] = 0  # ends words, and pads pieces
+        alphabet = np.flatnonzero(code)
+        code[:-1] = -1
+        code[alphabet] = np.arange(1, len(alphabet) + 1)
+        bits = len(alphabet).bit_length()
+        at_once = 62 // bits
+        keys = packed(code[text], bits, at_once)
+        order = sorted_suffixes(keys, at_once, self.longest)
+
+        letters = code[self.letters]
+        piece = np.flatnonzero((letters >= 0).all(axis=1))
+        letters, lengths = np.pad(letters[piece], ((0, 0), (0, at_once))), self.lengths[piece].astype(np.int64)
+        digits = np.int64(1) << bits * np.arange(at_once)[::-1]
+        lo, hi = np.zeros(len(piece), np.int64), np.full(len(piece), len(order))
+        for start in range(0, self.longest, at_once):
+            longer = np.flatnonzero((lengths > start) & (lo < hi))
+            target = letters[longer, start : start + at_once] @ digits
+            beyond = target + (1 << bits * np.maximum(0, start + at_once - lengths[longer]))
+            ahead = np.r_[keys[start:], np.zeros(min(start, len(keys)), np.int64)]
+            begin, end = lo[longer], hi[longer]
+            lo[longer] = first_at_least(ahead, order, target, begin, end)
+            hi[longer] = first_at_least(ahead, order, beyond, begin, end)
+        count = hi - lo
+        return np.repeat(piece, count), order[ranges(lo, count)].astype(np.int32)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [self._some_words(words[lo : lo + WORDS_AT_ONCE]) for lo in range(0, len(words), WORDS_AT_ONCE)]
@@ -121,20 +147,21 @@ class Pieces:
 
         symbol = self.single[text]
         cut = np.ones(len(text), bool)  # places where a symbol begins
+        after = np.arange(1, len(text) + 1, dtype=np.int32)  # where it ends
         while True:
-            upto = np.cumsum(cut)
-            joins = upto[end - 1] - upto[start] == 1  # exactly two symbols
-            best = np.flatnonzero(joins)
+            middle = after[start]
+            best = np.flatnonzero(after[middle] == end)  # joins exactly two symbols
             if not len(best):
                 break
             heads = np.flatnonzero(np.r_[True, np.diff(of[best]) != 0])
             first = np.minimum.reduceat(turn[best], heads)
             best = best[turn[best] == np.repeat(first, np.diff(np.r_[heads, len(best)]))]
-            cut[np.flatnonzero(cut)[upto[start[best]]]] = False
+            cut[middle[best]] = False
+            after[start[best]] = end[best]
             symbol[start[best]] = self.ids[piece[best]]
             going = np.zeros(len(words), bool)
             going[of[best]] = True
-            keep = going[of] & cut[start] & cut[end]
+            keep = going[of] & cut[start] & cut[end] & (after[start] < end)
             piece, start, end, of, turn = piece[keep], start[keep], end[keep], of[keep], turn[keep]
 
         place = np.flatnonzero(cut & (text >= 0))

@@ -9,7 +9,7 @@ import sentencepiece
 from moodtide.llm import pieces
 
 TEXTS = ["", " ", "a", "Hello world", "  two  spaces   and\ttabs\n\nlines ", "naïve café Ångström", "日本語のテスト 🙂🙂", "x▁y", "\x00<s></s><0x41>",
-         "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", " " * 40 + "z", "The theory there: then, the!", "don't 3.14159 1000000", "long " * 9000]
+         "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", " " * 40 + "z", "The theory there: then, the!", "don't 3.14159 1000000", "one.\nTwo\n\n  \n three \n", "long " * 9000]
 
 
 def model_path():
@@ -18,7 +18,7 @@ def model_path():
 
 def test_suffixes_are_sorted():
     text = np.array([random.Random(1).randrange(3) for _ in range(300)])
-    order = pieces.sorted_suffixes(text, 300)
+    order = pieces.sorted_suffixes(pieces.packed(text + 1, 2, 3), 3, 300)
     assert order.tolist() == sorted(range(300), key=lambda i: text[i:].tolist())
 
 
