@@ -34,16 +34,25 @@ MAX_INLINE_ROWS = 200_000
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """Settings of the whole service, with the original values as defaults."""
+    """Settings of one running service, with the original values as defaults.
 
+    Rows are timed by their arrival, so none is late and windows stay open.  With
+    ``time='ts'`` a ``watermark`` bounds how long a window can still change.
+    ``kafka_options`` names the broker (``kafka.bootstrap.servers``).
+    """
+
+    name: str = "default"
     terms: tuple[str, ...] = DEFAULT_TERMS
     languages: tuple[str, ...] = DEFAULT_LANGUAGES
     window: str = WINDOW
     slide: str = SLIDE
-    watermark: str = "1 hour"
+    time: str = "arrived_at"
+    watermark: str | None = None
     trigger: str = TRIGGER_INTERVAL
-    tweet_topic: str = TWEET_TOPIC
-    sentiment_topic: str = SENTIMENT_TOPIC
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
     average_topic: str = AVERAGE_TOPIC
     charset: str = "UTF-8"
     kafka_options: dict = field(default_factory=dict)
+
+    def broker_options(self) -> dict:
+        return {"topic": self.average_topic, **self.kafka_options}

@@ -24,7 +24,7 @@ from moodtide.sources.posts import read_posts
 from moodtide.sources.tables import stream_path
 from moodtide.sources.topics import publish_means, read_topic, subscribe_means
 from moodtide.streaming import jobs
-from moodtide.streaming.replay import END_OF_INPUT, Replay, batch_writer, run_available
+from moodtide.streaming.replay import END_OF_INPUT, Replay, batch_writer, last_updates, run_available
 
 POST_MARKER = {"post_id": -1, "ts": END_OF_INPUT, "arrived_at": END_OF_INPUT, "lang": "en", "text": ""}
 SCORE_MARKER = {"value": b"0.5", "topic": SENTIMENT_TOPIC, "partition": -1, "offset": -1, "timestamp": END_OF_INPUT, "timestampType": 0}
@@ -115,12 +115,6 @@ def stream_update_mean(spark: SparkSession, data_dir: str, window: str = "2 seco
     return last_updates(spark.read.parquet(r.path("updates")), ["window_start"]).select(*jobs.MEANS)
 
 
-def last_updates(updates: DataFrame, key: list[str]) -> DataFrame:
-    """Per key, the row of the latest batch (the final state of an update stream)."""
-    latest = F.max_by(F.struct(*[c for c in updates.columns if c not in key]), F.col("batch_id"))
-    return updates.groupBy(*key).agg(latest.alias("_r")).select(*key, "_r.*").drop("batch_id")
-
-
 def stream_arrival_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds") -> DataFrame:
     """Means of kept posts by the window of their arrival; nothing is ever late.
 
