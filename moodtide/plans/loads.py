@@ -14,6 +14,7 @@ from moodtide.functions.polarity import PolarityModel
 from moodtide.operators import scoring, windows
 from moodtide.operators.records import valid_scores
 from moodtide.operators.upserts import merge_load
+from moodtide.sources.status_lines import per_status
 
 SCORED_POSTS = ("post_id", "ts", "lang", "text", "score", "first_arrived_at", "deliveries")
 
@@ -67,12 +68,7 @@ def merge_status_lines(spark: SparkSession, table: str, load_id: str, classified
     come in different loads; deletes of unknown ids change nothing.
     """
     columns = ("ts", "lang", "author_id", "text")
-    line = F.struct("received_at", "source_file", "line_no", *columns)
-    known = F.col("kind") == "status"
-    rows = classified.where(known | F.col("delete_id").isNotNull())
-    partials = rows.groupBy(F.when(known, F.col("post_id")).otherwise(F.col("delete_id")).alias("post_id")).agg(
-        F.min(F.when(known, line)).alias("line"), F.count_if(known).alias("deliveries"), F.bool_or(~known).alias("deleted")
-    )
+    partials = per_status(classified, *columns)
 
     def combine(p: DataFrame) -> DataFrame:
         merged = p.groupBy("post_id").agg(

@@ -97,6 +97,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .withColumn("kind", kind)
         .withColumn("lang", _string_at(v, "$.lang"))
         .withColumn("author_id", F.when(_is_integer(v, "$.user.id"), F.variant_get(v, "$.user.id", "bigint")))
+        .withColumn("handle", _string_at(v, "$.user.handle"))
         .withColumn(
             "delete_id",
             F.when(F.col("_is_notice") & _is_integer(v, "$.delete.id"), F.variant_get(v, "$.delete.id", "bigint")),
@@ -132,6 +133,21 @@ def quarantine_status_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def per_status(classified: DataFrame, *columns: str) -> DataFrame:
+    """``post_id, line, deliveries, deleted`` of every id with a status or a delete.
+
+    ``line`` has the columns of the line received first (ties: smaller file, then
+    smaller line number) and is null when only deletes name the id.
+    """
+    known = F.col("kind") == "status"
+    rows = classified.where(known | F.col("delete_id").isNotNull())
+    return rows.groupBy(F.when(known, F.col("post_id")).otherwise(F.col("delete_id")).alias("post_id")).agg(
+        F.min(F.when(known, F.struct("received_at", "source_file", "line_no", *columns))).alias("line"),
+        F.count_if(known).alias("deliveries"),
+        F.bool_or(~known).alias("deleted"),
+    )
+
+
 def line_counts(classified: DataFrame) -> DataFrame:
     """Lines per outcome: statuses, notices and each quarantine reason."""
     return classified.groupBy(F.coalesce(F.col("reason"), F.col("kind")).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
