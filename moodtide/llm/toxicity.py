@@ -72,7 +72,9 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> tuple[np.n
     Expectation and maximisation take turns.  An abstention says nothing.  A
     firing voter adds the log odds of its accuracy over the prior, divided by
     one plus its squared correlations with the others that fire on the document,
-    so that voters which repeat each other do not count several times.
+    so that voters which repeat each other do not count several times.  Voters
+    must be right more often than not, as the chosen ones are: one that mostly
+    fires alone is only judged by its own votes.
     """
     clean = ~votes.any(axis=1)
     fired = np.column_stack([votes, clean]).astype(float)
