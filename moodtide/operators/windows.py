@@ -90,10 +90,16 @@ def window_stats(df: DataFrame, time: str, value: str, window: str, slide: str |
     # Null values are skipped by count and sum instead of a filter on the
     # value: a filter on a computed score would be pushed below the scoring
     # projection and evaluate the scoring expressions twice.
+    n, total = F.count(F.col(value)), F.sum(F.col(value).cast(EXACT))
+    if slide and duration_us(slide) < duration_us(window) and duration_us(window) % duration_us(slide) == 0:
+        # Each row counts in one slide period, and only these sums go to all
+        # windows that hold the period.
+        df = df.groupBy(floor_time(F.col(time), slide).alias(time)).agg(n.alias("_n"), total.alias("_sum"))
+        n, total = F.sum("_n"), F.sum("_sum")
     return (
         assign_windows(df, time, window, slide)
         .groupBy("window_start", "window_end")
-        .agg(F.count(F.col(value)).alias("n"), exact_sum(F.col(value)).alias("score_sum"))
+        .agg(n.alias("n"), total.cast("double").alias("score_sum"))
         .where(F.col("n") > 0)
         .withColumn("mean", mean_of(F.col("score_sum"), F.col("n")))
     )
