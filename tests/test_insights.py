@@ -1,13 +1,16 @@
 """Explaining reports against plain Python over the stored tables."""
 
+import json
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from moodtide.plans import batch, insights
 from moodtide.plans.common import model, tables
+from moodtide.session import new_run_dir
 from tests.conftest import data_dir
 from tests.plain_scorer import polarity, tokens
 
@@ -107,6 +110,14 @@ def test_influence_solves_its_equation(spark):
 
 
 def test_mentions_count_current_statuses(spark):
-    accounts = insights.account_influence(spark, FOLDER).collect()
+    # Made up for the test: who says what; the last status is deleted again.
+    said = [("Ann", "@bob @BOB hi @cy"), ("ann", "@bob"), ("bob", "@Ann @bob"), ("cy", "nobody"), (None, "@cy"), ("dee", "@ann")]
+    lines = [json.dumps({"id": i, "text": t, "created_at": "2025-06-02T10:00:00Z", "user": {"handle": h}}) for i, (h, t) in enumerate(said)]
+    lines += [lines[0], json.dumps({"delete": {"id": 5}})]
+    folder = new_run_dir(spark, "mentions_test")
+    rows = [("f", i, datetime(2025, 6, 2), line) for i, line in enumerate(lines)]
+    schema = "source_file string, line_no long, received_at timestamp, payload string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/status_lines.parquet")
+    accounts = insights.account_influence(spark, folder).collect()
+    assert sorted((r.handle, r.n_mentions, r.n_mentioners) for r in accounts) == [("ann", 1, 1), ("bob", 2, 1), ("cy", 1, 1)]
     assert sum(r.score for r in accounts) == pytest.approx(1)
-    assert all(r.n_mentions >= r.n_mentioners and r.handle == r.handle.lower() for r in accounts)
