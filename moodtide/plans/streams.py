@@ -103,11 +103,14 @@ def stream_window_mean(spark: SparkSession, data_dir: str, window: str = "2 seco
     return window_mean_replay(spark, _topic(spark, data_dir, "score_records", SENTIMENT_TOPIC), r, window, watermark)
 
 
-def stream_update_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds", watermark: str = "1 day") -> DataFrame:
-    """Live means in update mode; the result is each window's last update."""
+def stream_update_mean(spark: SparkSession, data_dir: str, window: str = "2 seconds") -> DataFrame:
+    """Live means in update mode; the result is each window's last update.
+
+    Files may be read in any order, so no watermark drops a row.
+    """
     r = Replay(spark, "stream_update_mean")
     src = _topic(spark, data_dir, "score_records", SENTIMENT_TOPIC)
-    means = jobs.window_means(jobs.valid_score_rows(src), window, None, watermark)
+    means = jobs.window_means(jobs.valid_score_rows(src), window, None, watermark=None)
     writer = means.writeStream.outputMode("update").foreachBatch(batch_writer(r.path("updates"))).option(
         "checkpointLocation", r.checkpoint("updates")
     )
@@ -159,27 +162,33 @@ def stream_pipeline(spark: SparkSession, data_dir: str, window: str = "2 seconds
 
 
 def stream_term_counts(spark: SparkSession, data_dir: str, watermark: str = "12 hours") -> DataFrame:
-    """Hourly mentions of every tracked term, emitted as hours close."""
+    """Hourly mentions of every tracked term, emitted as hours close.
+
+    Files may be read in any order, so the watermark waits for the end of the input.
+    """
     r = Replay(spark, "stream_term_counts")
     terms = stored(T.normalize_terms(tables(spark, data_dir, "tracked_terms")), "terms")
-    posts = _posts(spark, data_dir).unionByName(r.control_source(POSTS))
-    counts = jobs.term_counts(posts, terms, "1 hour", watermark)
+    posts = r.open_until_end(_posts(spark, data_dir), POSTS, "ts", watermark)
+    counts = jobs.term_counts(posts, terms, "1 hour", watermark=None)
     run_available(_append(counts, r.path("counts"), r.checkpoint("counts")))
     r.end_input(POST_MARKER, POSTS)
     run_available(_append(counts, r.path("counts"), r.checkpoint("counts")))
     return spark.read.parquet(r.path("counts")).select("window_start", "term", "n")
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str, watermark: str = "12 hours") -> DataFrame:
-    """Each status once, its first delivery, with state bounded by a
-    watermark on event time."""
+def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status once, its first delivery.
+
+    Files may be read in any order, so every id is remembered until the replay
+    ends, and the result is its last update.
+    """
     r = Replay(spark, "stream_dedupe_posts")
-    posts = _posts(spark, data_dir).unionByName(r.control_source(POSTS))
-    firsts = jobs.first_deliveries(posts, watermark)
-    run_available(_append(firsts, r.path("posts"), r.checkpoint("dedupe")))
-    r.end_input(POST_MARKER, POSTS)
-    run_available(_append(firsts, r.path("posts"), r.checkpoint("dedupe")))
-    return spark.read.parquet(r.path("posts")).select(*[f.name for f in POSTS.fields])
+    firsts = jobs.first_deliveries(_posts(spark, data_dir))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(batch_writer(r.path("updates"))).option(
+        "checkpointLocation", r.checkpoint("dedupe")
+    )
+    run_available(writer)
+    return last_updates(spark.read.parquet(r.path("updates")), ["post_id"]).select(*[f.name for f in POSTS.fields])
 
 
 def stream_reject_quarantine(spark: SparkSession, data_dir: str, window: str = "2 seconds", watermark: str = "1 hour") -> DataFrame:

@@ -101,30 +101,26 @@ def scored_posts(posts: DataFrame, model: PolarityModel, terms=DEFAULT_TERMS, la
     return scoring.sentiment_score(kept, model).select("timestamp", "score")
 
 
-def term_counts(posts: DataFrame, terms: DataFrame, size: str = "1 hour", watermark: str = "12 hours") -> DataFrame:
-    """Mentions per tracked term per event-time window."""
-    rows = match_terms(posts.withWatermark("ts", watermark).select("ts", "lang", "text"), terms)
+def term_counts(posts: DataFrame, terms: DataFrame, size: str = "1 hour", watermark: str | None = "12 hours") -> DataFrame:
+    """Mentions per tracked term per event-time window.  ``watermark`` is None
+    for posts that have one already."""
+    posts = posts.withWatermark("ts", watermark) if watermark else posts
+    rows = match_terms(posts.select("ts", "lang", "text"), terms)
     return rows.groupBy(F.window("ts", size).alias("w"), "term").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "term", "n"
     )
 
 
-def first_deliveries(posts: DataFrame, watermark: str = "12 hours") -> DataFrame:
+def first_deliveries(posts: DataFrame) -> DataFrame:
     """One row per status id: the delivery with the earliest arrival.
 
-    Grouping on the id and its event time lets the watermark on ``ts``
-    drop the state of ids whose redeliveries can no longer arrive.
+    A delivery can come at any time and differ in any column, so ids are never
+    forgotten (update mode).
     """
-    p = posts.withWatermark("ts", watermark)
-    first = F.min_by(F.struct("arrived_at", "lang", "author_id", "text"), F.col("arrived_at"))
-    return p.groupBy("post_id", "ts").agg(first.alias("f")).select(
-        "post_id",
-        "ts",
-        F.col("f.arrived_at").alias("arrived_at"),
-        F.col("f.lang").alias("lang"),
-        F.col("f.author_id").alias("author_id"),
-        F.col("f.text").alias("text"),
-    )
+    columns = [c for c in posts.columns if c != "post_id"]
+    # As a struct the time is never null, so a status without one is kept too.
+    arrival = F.struct(F.col("arrived_at").isNull(), "arrived_at")
+    return posts.groupBy("post_id").agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("post_id", "first.*")
 
 
 def timeline_rows(means: DataFrame) -> DataFrame:

@@ -53,6 +53,16 @@ class Replay:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
         return self.spark.readStream.schema(schema).parquet(folder)
 
+    def open_until_end(self, rows: DataFrame, schema: StructType, time: str, watermark: str) -> DataFrame:
+        """``rows`` under a watermark that does not move before the end of the input.
+
+        A query goes by the lowest watermark of its streams.  The second stream
+        over the control folder has none until the marker comes, so no row is
+        late, in whatever order files are read.
+        """
+        rows = rows.unionByName(self.control_source(schema)).withWatermark(time, watermark)
+        return rows.unionByName(self.control_source_existing(schema).withWatermark(time, watermark))
+
     def end_input(self, row: dict, schema: StructType, name: str = "control") -> None:
         """Append the end-of-input marker to the control folder."""
         values = [row.get(f.name) for f in schema.fields]

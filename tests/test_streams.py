@@ -91,3 +91,14 @@ def test_terms_add_up_to_the_single_term_job(spark, folder):
 def test_hourly_terms(spark, folder):
     want = batch.hourly_term_sentiment(spark, folder)
     assert rows(streams.stream_term_counts(spark, folder, watermark="3 days"), "window_start", "term", "n") == rows(want, "window_start", "term", "n")
+
+
+def test_no_row_is_late_when_files_are_read_one_by_one(spark, folder, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_FILES_PER_TRIGGER", 1)
+    posts = tables(spark, folder, "posts")
+    firsts = posts.groupBy("post_id").agg(F.min("arrived_at").alias("arrived_at"))
+    assert rows(streams.stream_dedupe_posts(spark, folder), "post_id", "arrived_at") == rows(firsts, "post_id", "arrived_at")
+    means = ("window_start", "n", "mean")
+    assert rows(streams.stream_update_mean(spark, folder), *means) == rows(batch.tumbling_mean(spark, folder), *means)
+    terms = ("window_start", "term", "n")
+    assert rows(streams.stream_term_counts(spark, folder), *terms) == rows(batch.hourly_term_sentiment(spark, folder), *terms)
