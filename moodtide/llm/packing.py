@@ -1,53 +1,48 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Documents are packed shard by shard.  A shard is a bounded run of rows of one
-partition and has an inverted index of its own, with BM25 weights.  The first
-unused document seeds a window; the index returns its unused neighbours, best
-first, and they fill the window greedily.  The last one is cut where the window
-ends and its rest stays in the index, so windows are full.  What remains at the
-end of a shard is cut into sequences whose lengths are powers of two.
-
-Documents never leave their task, so packing needs no shuffle and its memory
-does not grow with the table.
+Documents are packed shard by shard.  A shard is a bounded group of similar
+documents (see :mod:`moodtide.llm.similar_groups`) and has an inverted index of
+its own, with BM25 weights whose document frequencies and mean length are those
+of the whole table.  The first unused document seeds a window; the index returns
+its unused neighbours, best first, and they fill the window greedily.  The last
+one is cut where the window ends and its rest stays in the index, so windows are
+full.  What remains at the end of a shard is cut into sequences whose lengths are
+powers of two.
+
+Texts are encoded once and stored as token ids; one shuffle then brings each
+shard together.  Shards do not depend on how the table is dealt into files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.tokens import token_ids
+from moodtide.llm.similar_groups import Weights, corpus_weights, group_finder
+from moodtide.llm.tokens import forget_tokenizers, token_ids
+from moodtide.session import stored
 
 PACKED = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, token_ids binary"
-# Usual BM25 settings: how fast repeats stop counting, and how much length does.
-K1, B = 1.2, 0.75
 # Terms of a seed that are looked up: those with the highest weights.
 QUERY_TERMS = 16
-# A shard ends at this many tokens.
+# A shard ends at this many tokens; groups are made to have three quarters of it.
 SHARD_TOKENS = 1 << 22
 
 
 class Index:
     """BM25 weights of the terms of each document, and postings by term."""
 
-    def __init__(self, terms: np.ndarray, sizes: np.ndarray):
-        doc = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-        keys, counts = np.unique(doc << np.uint64(32) | terms, return_counts=True)
-        self.term = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        doc = (keys >> np.uint64(32)).astype(np.int64)
-        df = np.bincount(self.term)
-        idf = np.log1p((len(sizes) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
-        self.weight = idf[self.term] * counts * (K1 + 1) / (counts + norm[doc])
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, weights: Weights):
+        doc, self.term, self.weight = weights(tokens, sizes)
         self.of_doc = np.searchsorted(doc, np.arange(len(sizes) + 1))
         order = np.argsort(self.term, kind="stable")
         self.docs, self.weights = doc[order], self.weight[order]
-        self.of_term = np.r_[0, np.cumsum(df)]
+        self.of_term = np.r_[0, np.cumsum(np.bincount(self.term))]
         self.n = len(sizes)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
@@ -117,6 +112,21 @@ def powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, in
     return out
 
 
+def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id, size, token_ids`` of rows of an id and a text, ``end_id`` included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 256):
+                some = batch.slice(lo, 256)
+                tokens, counts = token_ids(tokenizer).encode(some.column(1).cast(pa.binary()).to_pylist())
+                tokens = np.insert(tokens, np.cumsum(counts), end_id).astype("<u4")
+                own = [tokens[lo:hi].tobytes() for lo, hi in pairwise(np.r_[0, np.cumsum(counts + 1)])]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(counts + 1, pa.int64()), pa.array(own, pa.binary())], ["doc_id", "size", "token_ids"])
+
+    return docs.mapInArrow(run, "doc_id long, size long, token_ids binary")
+
+
 def pack(
     docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, shard_tokens: int = SHARD_TOKENS,
     id_col: str = "doc_id", text_col: str = "text",
@@ -132,13 +142,17 @@ def pack(
     are carried along: each row is a document of its own.  Other columns are not
     read, and an empty table gives no rows.
     """
+    rows = encoded(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), tokenizer, end_id)
+    rows = stored(rows.withColumn("mark", F.xxhash64("doc_id", "token_ids")), "token_ids")
+    weights = corpus_weights(rows)
+    grouped = group_finder(rows, weights, shard_tokens * 3 // 4)(rows)
 
     def shard(ids, parts, sizes, first):
         ends = np.cumsum(sizes)
         starts = ends - sizes
         tokens = np.concatenate(parts)
         rows = []
-        for k, sequence in enumerate(fill_windows(Index(tokens, sizes), sizes, window)):
+        for k, sequence in enumerate(fill_windows(Index(tokens, sizes, weights), sizes, window)):
             offset = 0
             for doc, start, length in sequence:
                 lo = starts[doc] + start
@@ -150,7 +164,8 @@ def pack(
     types = [pa.int64()] * 6 + [pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
+        forget_tokenizers()
+        group, first = None, 0
         ids, parts, sizes, held = [], [], [], 0
 
         def out():
@@ -162,16 +177,20 @@ def pack(
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[lo : lo + 4096]), types)], names)
 
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                some = batch.slice(lo, 256)
-                tokens, counts = token_ids(tokenizer).encode(some.column(1).cast(pa.binary()).to_pylist())
-                ids += some.column(0).to_pylist()
-                sizes += (counts + 1).tolist()
-                parts.append(np.insert(tokens, np.cumsum(counts), end_id))
-                held += len(parts[-1])
-                if held >= shard_tokens:
+            groups = batch.column(0).to_numpy()
+            cuts = {*range(0, batch.num_rows, 256), *(np.flatnonzero(np.diff(groups)) + 1).tolist(), batch.num_rows}
+            for lo, hi in pairwise(sorted(cuts)):
+                if ids and (groups[lo] != group or held >= shard_tokens):
                     yield from out()
+                if groups[lo] != group:
+                    group, first = groups[lo], int(groups[lo]) << 32
+                some = batch.slice(lo, hi - lo)
+                ids += some.column(1).to_pylist()
+                sizes += some.column(2).to_pylist()
+                parts.append(np.frombuffer(b"".join(some.column(3).to_pylist()), "<u4"))
+                held += len(parts[-1])
         if ids:
             yield from out()
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, PACKED)
+    together = grouped.repartition("group").sortWithinPartitions("group", "doc_id", "mark")
+    return together.select("group", "doc_id", "size", "token_ids").mapInArrow(run, PACKED)

@@ -117,3 +117,8 @@ def token_ids(path: str) -> TokenIds:
     if path not in _loaded:
         _loaded[path] = TokenIds(path)
     return _loaded[path]
+
+
+def forget_tokenizers() -> None:
+    """Free the encoders of a Python worker that goes on with other work."""
+    _loaded.clear()

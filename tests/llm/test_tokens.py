@@ -88,3 +88,19 @@ def test_windows_hold_lexical_neighbours(spark):
     for r in rows:
         topics_of.setdefault(r.sequence_id, set()).add(r.doc_id % 3)
     assert sum(len(t) == 1 for t in topics_of.values()) >= 4
+
+
+def test_neighbours_meet_whatever_the_files(spark):
+    topics = ["solar panel roof energy", "violin cello quartet music", "glacier ice melt valley"]
+    docs = [(i, " ".join([topics[i % 3]] * 4)) for i in range(96)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    found = []
+    for files in (1, 6):
+        rows = packing.pack(df.repartition(files), tokenizer_path(), window=64, shard_tokens=800).collect()
+        check_packed(rows, docs, 64)
+        found.append(sorted(rows))
+    assert found[0] == found[1]
+    topics_of = {}
+    for r in rows:
+        topics_of.setdefault(r.sequence_id, set()).add(r.doc_id % 3)
+    assert sum(len(t) == 1 for t in topics_of.values()) >= 0.9 * len(topics_of)
