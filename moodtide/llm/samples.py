@@ -15,10 +15,12 @@ from moodtide.session import stored
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_col: str, text_col: str) -> DataFrame:
     """``text, label`` of at most ``rows`` labelled documents, chosen by a hash
-    of their id.  Labels other than 0 and 1 are left out.  Only the sample's ids,
+    of their id.  Labels other than 0 and 1, and those of ids that ``docs`` lacks,
+    are left out.  Only the sample's ids,
     whose number is bounded, are sent to all executors."""
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("_id")).agg(F.min(label).cast("int").alias("label"))
+    known = known.join(docs.select(F.col(id_col).alias("_id")), "_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("_id"), "_id").limit(rows)
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return stored(texts.join(F.broadcast(chosen), "_id").select("text", "label"), "labelled_sample")

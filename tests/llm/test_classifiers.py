@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodtide.llm import quality, toxicity
+from moodtide.llm import quality, samples, toxicity
 
 # Made up for the test: words that mark a text, among neutral ones.
 GOOD, POOR = ["careful", "evidence", "therefore"], ["CLICK", "$$$", "win!!!"]
@@ -74,3 +74,9 @@ def test_label_model_joins_precise_voters():
     assert np.mean((posterior >= 0.5) == truth) > 0.93
     assert accuracy[:4].min() > 0.8 and accuracy[4] < 0.3  # the last one says "clean"
     assert repeats[0, 3] > 0.99 > 0.1 > repeats[0, 1]
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(2000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    assert samples.labelled_sample(docs, labels, "toxic", 10, "doc_id", "text").count() == 10
