@@ -6,9 +6,10 @@ earlier: in a document with a smaller id, or earlier in the same one.
 Equal strings must meet to be found.  Every string of ``length`` bytes has an
 anchor, the short gram within it whose hash is least, and equal strings have
 equal anchors.  So a document falls into pieces, each with the strings of one
-anchor.  Anchors that occur once can't take part in a repeat and are left out.
-The other pieces are dealt to shards by anchor, equal pieces once, and the suffix
-array of each shard shows which strings are equal.
+anchor.  Anchors that occur once can't take part in a repeat and are left out.  Of
+equal pieces all but the first go.  Where an anchor has different pieces, these are
+dealt to shards, each once, and the suffix array of a shard shows which of their
+strings are equal.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.llm.gray_index import ranges
 from moodtide.llm.suffix_array import common_prefixes, suffix_array
 from moodtide.session import stored
 
@@ -49,9 +50,11 @@ def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return hashes * ODD
 
 
-def anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place and hash of the anchor of the string at each start."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def pieces(texts: list[bytes | None], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, number of the text, first byte and end of every piece."""
+    sizes = np.array([len(t or b"") for t in texts], np.int64)
+    ends, data = np.cumsum(sizes), np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for lo in range(0, len(data) - length + 1, AT_ONCE):
         own = gram_hashes(data[lo : lo + AT_ONCE + length - 1], gram)
         least = own & ~PLACE | np.arange(len(own), dtype=np.uint64)  # of equal grams, the first
@@ -60,26 +63,21 @@ def anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.nd
             step = min(size, window - size)
             least = np.minimum(least[:-step], least[step:])
             size += step
-        place = (least & PLACE).astype(np.int64)
-        places.append(lo + place)
-        hashes.append(own[place])
-    return np.concatenate(places), np.concatenate(hashes)
+        inside = np.ones(len(least), bool)
+        for end in (ends[np.searchsorted(ends, lo, side="right") : np.searchsorted(ends, lo + len(least) + length)] - lo).tolist():
+            inside[max(0, end - length + 1) : end] = False  # these strings would end in the next text
+        start = np.flatnonzero(inside)
+        place = (least[start] & PLACE).astype(np.int64)
+        new = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
+        found.append((own[place[new]], lo + start[new], lo + start[np.r_[new[1:], len(start)][: len(new)] - 1] + length))
+    anchor, first, end = map(np.concatenate, zip(*found))
+    text = np.searchsorted(ends, first, side="right")
+    begin = (ends - sizes)[text]
+    return anchor.view(np.int64), text, first - begin, end - begin
 
 
-def pieces(texts: list[bytes | None], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, number of the text, first byte and end of every piece."""
-    texts = [t or b"" for t in texts]
-    sizes = np.array([len(t) for t in texts], np.int64)
-    ends = np.cumsum(sizes)
-    place, hashes = anchors(np.frombuffer(b"".join(texts), np.uint8), length, gram)
-    crossing = np.minimum(sizes, length - 1)
-    inside = np.ones(ends[-1] if len(ends) else 0, bool)
-    inside[ranges(ends - crossing, crossing)] = False
-    start = np.flatnonzero(inside)
-    first = np.flatnonzero(np.r_[True, place[start[1:]] != place[start[:-1]]]) if len(start) else start
-    lo, hi = start[first], start[np.r_[first[1:], len(start)] - 1] + length if len(start) else start
-    text = np.searchsorted(ends, lo, side="right")
-    return hashes[lo].view(np.int64), text, lo - (ends - sizes)[text], hi - (ends - sizes)[text]
+def cut(texts: list[bytes | None], text: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> list[bytes]:
+    return [texts[t][a:b] for t, a, b in zip(text.tolist(), lo.tolist(), hi.tolist())]
 
 
 def repeats(texts: list[bytes], order: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,20 +109,25 @@ def repeats(texts: list[bytes], order: np.ndarray, starts: np.ndarray, length: i
     return piece[first], at[first], at[last] + length
 
 
-def _anchor_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _piece_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchor, text, _, _ = pieces(batch.column(1).to_pylist(), length, gram)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column(0).take(pa.array(text))], ["anchor", "doc"])
+            bodies = batch.column(1).to_pylist()
+            anchor, text, lo, hi = pieces(bodies, length, gram)
+            content = np.fromiter(map(xxhash.xxh3_64_intdigest, cut(bodies, text, lo, hi)), np.uint64, len(text)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), batch.column(0).take(pa.array(text))], ["anchor", "content", "doc"])
 
-    return texts.select("doc", "body").mapInArrow(run, "anchor long, doc long")
+    return texts.select("doc", "body").mapInArrow(run, "anchor long, content long, doc long")
 
 
 def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """All pieces whose anchor occurs more than once."""
-    rows = _anchor_rows(texts, length, gram)
-    often = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    listed = rows.join(often, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("listed"))
+    """All pieces whose anchor occurs more than once.  Those of an anchor whose
+    pieces are all equal come without their bytes."""
+    rows = _piece_rows(texts, length, gram)
+    often = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
+    often = often.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed"))
+    listed = rows.select("anchor", "doc").join(often, "anchor").groupBy("doc")
+    listed = listed.agg(F.collect_set("anchor").alias("listed"), F.collect_set(F.when(F.col("mixed"), F.col("anchor"))).alias("mixed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,16 +135,16 @@ def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
             anchor, text, lo, hi = pieces(bodies, length, gram)
             wanted = np.isin(anchor, batch.column(3).flatten().to_numpy())
             anchor, text, lo, hi = anchor[wanted], text[wanted], lo[wanted], hi[wanted]
-            cut = [bodies[t][a:b] for t, a, b in zip(text.tolist(), lo.tolist(), hi.tolist())]
-            own = pa.array(text)
+            own, mixed = cut(bodies, text, lo, hi), np.isin(anchor, batch.column(4).flatten().to_numpy())
+            content = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own)).view(np.int64)
+            doc, version = (batch.column(i).take(pa.array(text)) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), batch.column(0).take(own), batch.column(1).take(own), pa.array(lo), pa.array(hi), pa.array(cut, pa.binary())],
-                ["anchor", "doc", "version", "lo", "hi", "piece"],
+                [pa.array(anchor), pa.array(content), doc, version, pa.array(lo), pa.array(hi), pa.array(own, pa.binary(), mask=~mixed)],
+                ["anchor", "content", "doc", "version", "lo", "hi", "piece"],
             )
 
-    found = texts.join(listed, "doc").select("doc", "version", "body", "listed")
-    found = found.mapInArrow(run, "anchor long, doc long, version long, lo long, hi long, piece binary")
-    return found.withColumn("piece_hash", F.xxhash64("piece"))
+    found = texts.join(listed, "doc").select("doc", "version", "body", "listed", "mixed")
+    return found.mapInArrow(run, "anchor long, content long, doc long, version long, lo long, hi long, piece binary")
 
 
 def _within_shards(distinct: DataFrame, length: int, shard: int) -> DataFrame:
@@ -228,12 +231,13 @@ def without_repeats(
     texts = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST_ID)), "version": F.xxhash64("body")})
     found = stored(_shared_pieces(texts, length, gram), "shared_pieces")
     position: Column = F.struct("doc", "version", "lo")
-    first = found.groupBy("anchor", "piece_hash").agg(F.min(F.struct("doc", "version", "lo", "piece")).alias("first"))
-    first = stored(first.select("anchor", "piece_hash", "first.*"), "distinct_pieces")
-    large = first.groupBy("anchor").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > shard).select("anchor")
-    known = first.select("anchor", "piece_hash", position.alias("first"))
-    copies = found.join(known, ["anchor", "piece_hash"]).where(position > F.col("first")).select("doc", "version", "lo", "hi")
-    covered = copies.union(_within_shards(first.join(large, "anchor", "left_anti"), length, shard))
-    covered = covered.union(_string_by_string(first.join(large, "anchor", "left_semi"), length))
+    first = found.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "lo", "piece")).alias("first"))
+    first = stored(first.select("anchor", "content", "first.*"), "distinct_pieces")
+    mixed = first.where("piece IS NOT NULL")
+    large = mixed.groupBy("anchor").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > shard).select("anchor")
+    known = first.select("anchor", "content", position.alias("first"))
+    copies = found.join(known, ["anchor", "content"]).where(position > F.col("first")).select("doc", "version", "lo", "hi")
+    covered = copies.union(_within_shards(mixed.join(large, "anchor", "left_anti"), length, shard))
+    covered = covered.union(_string_by_string(mixed.join(large, "anchor", "left_semi"), length))
     covered = covered.groupBy("doc", "version").agg(F.collect_set(F.struct("lo", "hi")).alias("covered"))
     return _kept(texts.join(covered, ["doc", "version"], "left").select("doc_id", "body", "covered"))

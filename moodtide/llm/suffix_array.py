@@ -13,13 +13,15 @@ from __future__ import annotations
 import numpy as np
 
 NEVER = np.iinfo(np.int32).max
+# A bucket with more places than this is scanned on its own.
+LARGE = 512
 
 
-def rank_within(groups: np.ndarray) -> np.ndarray:
-    """The place of each entry in its run of equal values."""
-    new = np.r_[True, groups[1:] != groups[:-1]]
-    places = np.arange(len(groups))
-    return places - np.maximum.accumulate(np.where(new, places, 0))
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it, or is the first."""
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return new
 
 
 def is_smaller(text: np.ndarray) -> np.ndarray:
@@ -43,41 +45,48 @@ def induced(keys: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarr
     ends = starts[:-1].copy()
     out = np.full(starts[-1], -1, np.int32)
     seed_starts = np.searchsorted(keys[seeds], np.arange(top + 1))
+    places = np.arange(len(keys))
 
     def put(scanned: np.ndarray, bucket: np.ndarray) -> None:
         live = bucket != NEVER
         scanned, bucket = scanned[live], bucket[live]
         if not len(scanned):
             return
-        order = np.argsort(bucket.astype(np.uint16) if top < 1 << 16 else bucket, kind="stable")
+        order = bucket.argsort(kind="stable") if top >= 1 << 16 else bucket.astype(np.uint16).argsort(kind="stable")
         bucket, scanned = bucket[order], scanned[order]
-        rank = rank_within(bucket)
-        out[ends[bucket] + rank] = scanned - 1
-        last = np.r_[bucket[1:] != bucket[:-1], True]
-        ends[bucket[last]] += rank[last] + 1
+        begins = changes(bucket).nonzero()[0]
+        sizes = np.empty_like(begins)
+        np.subtract(begins[1:], begins[:-1], out=sizes[:-1])
+        sizes[-1] = len(bucket) - begins[-1]
+        fed = bucket[begins]
+        out[(ends[fed] - begins).repeat(sizes) + places[: len(bucket)]] = scanned - 1
+        ends[fed] += sizes
 
     at, ahead = 0, 1
     while at < top:
-        to = min(top, at + ahead)
-        own = out[starts[at] : starts[to]]
-        both = np.concatenate([own[own >= 0], seeds[seed_starts[at] : seed_starts[to]]])
-        if not len(both):
-            at, ahead = to, 2 * ahead
-            continue
-        bucket = keys[both]
-        if to > at + 1:
-            order = np.argsort(bucket, kind="stable")
-            both, bucket = both[order], bucket[order]
-        fed = feeds[both]
-        least = np.minimum.accumulate(fed)
-        early = least <= bucket
-        stop = min(to, int(least[np.argmax(early)] if early.any() else least[-1]))
+        if ends[at] - starts[at] + seed_starts[at + 1] - seed_starts[at] > LARGE:
+            stop = at
+        else:
+            to = min(top, at + ahead)
+            own = out[starts[at] : starts[to]]
+            both = np.concatenate([own[own >= 0], seeds[seed_starts[at] : seed_starts[to]]])
+            if not len(both):
+                at, ahead = to, 2 * ahead
+                continue
+            bucket = keys[both]
+            if to > at + 1:
+                order = bucket.argsort(kind="stable")
+                both, bucket = both[order], bucket[order]
+            fed = feeds[both]
+            least = np.minimum.accumulate(fed)
+            early = least <= bucket
+            stop = min(to, int(least[np.argmax(early)] if early.any() else least[-1]))
         if stop > at:
             few = np.searchsorted(bucket, stop)
             put(both[:few], fed[:few])
             at, ahead = stop, 2 * ahead if stop == to else max(1, stop - at)
             continue
-        # The first bucket feeds itself, as a repeated letter does: wave by wave.
+        # One bucket alone: it may feed itself, as a repeated letter does, wave by wave.
         wave = out[starts[at] : ends[at]]
         while len(wave := wave[feeds[wave] == at] - 1):
             out[ends[at] : ends[at] + len(wave)] = wave
