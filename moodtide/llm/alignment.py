@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.gray_index import ranges
+from moodtide.llm.parts import small_parts
 from moodtide.session import stored
 
 # How byte-level BPE splits a text before it merges bytes.
@@ -33,9 +34,11 @@ SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=\S)")
 OTHER_SPACES = re.compile(r"^ | \s| $")
 BEYOND_LATIN = re.compile("[^\0-ɏ]")
 # Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Pairs of token ids whose counts are sent to all executors, at most.
 COMMON_PAIRS = 1 << 20
+# Counts of pairs that a task adds up before it passes them on.
+HELD_PAIRS = 1 << 20
 
 
 class Csr(NamedTuple):
@@ -237,16 +240,25 @@ def pair_counts(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """``pair, n, is_best``: how many links of all texts join two token ids, and
     whether no other id of the first tokenizer has more with the second one."""
 
+    def summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, inverse = np.unique(pairs, return_inverse=True)
+        return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        nothing = np.zeros(0, np.int64)
+        pairs, counts = nothing, nothing
+        for batch in small_parts(batches, 0):
             words = words_of(a_path, b_path)
             places, sizes, good = words(batch.column(0).to_pylist())
             often = np.bincount(places[np.repeat(good, sizes)], minlength=len(words.good))
             met = np.flatnonzero(often)
             links = np.diff(words.pair_starts)[met]
-            pairs, inverse = np.unique(words.pairs[ranges(words.pair_starts[met], links)], return_inverse=True)
-            counts = np.bincount(inverse, np.repeat(often[met], links), len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+            own = summed(words.pairs[ranges(words.pair_starts[met], links)], np.repeat(often[met], links))
+            pairs, counts = summed(np.r_[pairs, own[0]], np.r_[counts, own[1]])
+            if len(pairs) > HELD_PAIRS:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+                pairs, counts = nothing, nothing
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
     counts = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = counts.withColumn("b_id", F.col("pair") % len(words_of(a_path, b_path).b.vocabulary.names))
@@ -298,7 +310,7 @@ def align(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, is_best = known.value
         age, seen, sums, rare_starts, rare = -1, 0, np.zeros((0, 2), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in small_parts(batches, 1):
             words = words_of(a_path, b_path)
             places, sizes, good = words(batch.column(1).to_pylist())
             if age != words.age:

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.llm.parts import small_parts
 from moodtide.llm.suffix_array import common_prefixes, suffix_array
 from moodtide.session import stored
 
@@ -111,7 +112,7 @@ def repeats(texts: list[bytes], order: np.ndarray, starts: np.ndarray, length: i
 
 def _piece_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches, 1):
             bodies = batch.column(1).to_pylist()
             anchor, text, lo, hi = pieces(bodies, length, gram)
             content = np.fromiter(map(xxhash.xxh3_64_intdigest, cut(bodies, text, lo, hi)), np.uint64, len(text)).view(np.int64)
@@ -130,7 +131,7 @@ def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
     listed = listed.agg(F.collect_set("anchor").alias("listed"), F.collect_set(F.when(F.col("mixed"), F.col("anchor"))).alias("mixed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches, 2):
             bodies = batch.column(2).to_pylist()
             anchor, text, lo, hi = pieces(bodies, length, gram)
             wanted = np.isin(anchor, batch.column(3).flatten().to_numpy())
@@ -194,7 +195,7 @@ def _kept(texts: DataFrame) -> DataFrame:
     """Texts without what their ``covered`` stretches cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches, 1):
             kept, spans = [], []
             for body, covered in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 merged: list[dict] = []
