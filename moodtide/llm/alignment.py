@@ -37,8 +37,6 @@ BEYOND_LATIN = re.compile("[^\0-ɏ]")
 REMEMBERED = 250_000
 # Pairs of token ids whose counts are sent to all executors, at most.
 COMMON_PAIRS = 1 << 20
-# Counts of pairs that a task adds up before it passes them on.
-HELD_PAIRS = 1 << 20
 
 
 class Csr(NamedTuple):
@@ -171,7 +169,7 @@ class Words:
             self.learn(new)
         sizes = np.array([len(w) for w in words], np.int64)
         places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
-        return places, sizes, np.logical_and.reduceat(self.good[places], np.cumsum(sizes) - sizes) if len(texts) else np.zeros(0, bool)
+        return places, sizes, np.logical_and.reduceat(self.good[places], np.cumsum(sizes) - sizes)
 
     def learn(self, words: list[str]) -> None:
         sides = []
@@ -236,49 +234,47 @@ def words_of(a_path: str, b_path: str) -> Words:
     return _loaded[a_path, b_path]
 
 
-def pair_counts(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """``pair, n, is_best``: how many links of all texts join two token ids, and
-    whether no other id of the first tokenizer has more with the second one."""
-
-    def summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, inverse = np.unique(pairs, return_inverse=True)
-        return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+def alignments(texts: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """The alignment of every text on its own; ``pairs`` has the ids of each link
+    as one number."""
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", "groups", "pairs"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(0, np.int64)
-        pairs, counts = nothing, nothing
-        for batch in small_parts(batches, 0):
+        for batch in small_parts(batches, 1):
             words = words_of(a_path, b_path)
-            places, sizes, good = words(batch.column(0).to_pylist())
-            often = np.bincount(places[np.repeat(good, sizes)], minlength=len(words.good))
-            met = np.flatnonzero(often)
-            links = np.diff(words.pair_starts)[met]
-            own = summed(words.pairs[ranges(words.pair_starts[met], links)], np.repeat(often[met], links))
-            pairs, counts = summed(np.r_[pairs, own[0]], np.r_[counts, own[1]])
-            if len(pairs) > HELD_PAIRS:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-                pairs, counts = nothing, nothing
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-
-    counts = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("b_id", F.col("pair") % len(words_of(a_path, b_path).b.vocabulary.names))
-    counts = stored(counts, "pair_counts")
+            places, sizes, good = words(batch.column(1).to_pylist())
+            begins = np.cumsum(sizes) - sizes
+            numbers = np.add.reduceat(words.numbers[places], begins) * good[:, None]
+            groups, own = [], places.tolist()
+            for lo, size, whole in zip(begins.tolist(), sizes.tolist(), good.tolist()):
+                groups.append(";".join([words.groups[p] for p in own[lo : lo + size]]) if whole else "")
+            links = np.diff(words.pair_starts)[places] * np.repeat(good, sizes)
+            upto = np.r_[0, np.cumsum(links)][np.r_[0, np.cumsum(sizes)]]
+            pairs = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(words.pairs[ranges(words.pair_starts[places], links)]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers.T), pa.array(groups), pairs], names)
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{x} long" for x in names[1:-2]) + ", groups string, pairs array<long>")
+
+
+def pair_counts(pairs: DataFrame, width: int) -> DataFrame:
+    """``pair, n, is_best``: how many links of all texts join two token ids, and
+    whether no other first id has more with the second one."""
+    counts = stored(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).withColumn("b_id", F.col("pair") % width), "pair_counts")
     best = counts.groupBy("b_id").agg(F.max("n").alias("most"))  # no more rows than the second vocabulary
     return stored(counts.join(F.broadcast(best), "b_id").select("pair", "n", (F.col("n") == F.col("most")).alias("is_best")), "pair_counts")
 
 
-def common_pairs(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs with the highest counts, at most ``most``, in order, with
-    their counts and whether each is the best."""
+def common_from(counts: DataFrame, most: int) -> int:
+    """The least power of two so that at most ``most`` pairs have such a count."""
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
-    least, held = 63, 0
+    least, held = 62, 0
     for power, n in sorted(map(tuple, sizes), reverse=True):
         held += n
         if held > most:
             break
         least = power
-    rows = counts.where(F.floor(F.log2("n")) >= least).orderBy("pair").toPandas()
-    return rows["pair"].to_numpy(np.int64), rows["n"].to_numpy(np.int64), rows["is_best"].to_numpy(bool)
+    return 1 << least
 
 
 def align(
@@ -304,42 +300,16 @@ def align(
     links of other pairs are joined to theirs.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    counts = pair_counts(texts, a_path, b_path)
-    known = texts.sparkSession.sparkContext.broadcast(common_pairs(counts, common))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, n, is_best = known.value
-        age, seen, sums, rare_starts, rare = -1, 0, np.zeros((0, 2), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
-        for batch in small_parts(batches, 1):
-            words = words_of(a_path, b_path)
-            places, sizes, good = words(batch.column(1).to_pylist())
-            if age != words.age:
-                age, seen, sums, rare_starts, rare = words.age, 0, sums[:0], rare_starts[:1], rare[:0]
-            links = words.pairs[words.pair_starts[seen] :]
-            word = np.repeat(np.arange(len(words.good) - seen), np.diff(words.pair_starts[seen:]))
-            at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-            found = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-            add = lambda x: np.bincount(word[found], x[at[found]], len(words.good) - seen).astype(np.int64)
-            sums = np.concatenate([sums, np.stack([add(is_best), add(n)], axis=1)])
-            rare = np.concatenate([rare, links[~found]])
-            rare_starts = np.concatenate([rare_starts, rare_starts[-1] + np.cumsum(np.bincount(word[~found], minlength=len(words.good) - seen))])
-            seen = len(words.good)
-
-            begins = np.cumsum(sizes) - sizes
-            numbers = np.add.reduceat(np.concatenate([words.numbers, sums], axis=1)[places], begins) * good[:, None] if len(sizes) else np.zeros((0, 7), np.int64)
-            joined, own = [], places.tolist()
-            for lo, size, whole in zip(begins.tolist(), sizes.tolist(), good.tolist()):
-                joined.append(";".join([words.groups[p] for p in own[lo : lo + size]]) if whole else "")
-            rare_sizes = np.diff(rare_starts)[places] * np.repeat(good, sizes)
-            per_text = np.r_[0, np.cumsum(rare_sizes)][np.r_[0, np.cumsum(sizes)]]
-            rare_links = pa.ListArray.from_arrays(pa.array(per_text, pa.int32()), pa.array(rare[ranges(rare_starts[places], rare_sizes)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers.T), pa.array(joined), rare_links], names)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum", "groups", "rare"]
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{x} long" for x in names[1:-2]) + ", groups string, rare array<long>")
+    found = alignments(texts, a_path, b_path)
     found = stored(found.withColumns({"groups": kept(F.col("groups")), "row": F.monotonically_increasing_id()}), "alignments")
-    others = found.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row")
-    others = others.agg(F.sum("n").alias("more"), F.count_if("is_best").alias("more_best"))
-    whole = lambda total, more: (F.col(total) + F.coalesce(more, F.lit(0))).alias(total)
-    return found.join(others, "row", "left").select(*names[:6], whole("n_best", "more_best"), whole("count_sum", "more"), "groups")
+    links = found.select("row", F.explode("pairs").alias("pair"))
+    counts = pair_counts(links, len(words_of(a_path, b_path).b.vocabulary.names))
+    least = common_from(counts, common)
+    frequent, rare = counts.where(F.col("n") >= least), counts.where(F.col("n") < least)
+    sums = [F.sum("n").alias("count_sum"), F.count_if("is_best").alias("n_best")]
+    of_row = links.join(F.broadcast(frequent), "pair").groupBy("row").agg(*sums)
+    if not rare.isEmpty():
+        others = links.join(F.broadcast(frequent), "pair", "left_anti").join(rare, "pair").groupBy("row").agg(*sums)
+        of_row = of_row.union(others).groupBy("row").agg(F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best"))
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return found.join(of_row, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", *counted, "groups")
