@@ -29,12 +29,17 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def decode_reason(value: Column) -> Column:
-    return F.when(value.isNull(), F.lit(MISSING)).when(decode_utf8(value).isNull(), F.lit(NOT_UTF8))
+def decode_reason(value: Column, charset: str = "UTF-8") -> Column:
+    """Why ``value`` has no text in ``charset``; null when it has one."""
+    return F.when(value.isNull(), F.lit(MISSING)).when(decode_text(value, charset).isNull(), F.lit(NOT_UTF8))
 
 
 def decode_text(value: Column, charset: str = "UTF-8") -> Column:
-    """Decoded text; for charsets other than UTF-8 Spark's ``decode`` is used."""
+    """Text of a binary value; null when null or not well-formed UTF-8.
+
+    Other charsets are left to Spark's ``decode``, which fails on bytes that the
+    charset doesn't have.
+    """
     if charset.replace("-", "").upper() == "UTF8":
         return decode_utf8(value)
     return F.decode(value, charset)

@@ -35,6 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.bitmap import word_filter
 from moodtide.functions.inline import Lexicon, Modifiers
 from moodtide.functions.text import HAS_LETTER, HAS_LOWER, WHITE_SPACE
 
@@ -62,7 +63,9 @@ RAW_SUM = "_raw_sum"
 CONTRAST = "_contrast"
 MASSES = "_masses"
 RATIO = "_ratio"
+KNOWN = "_known"
 WORK_COLUMNS = (
+    KNOWN,
     TOKENS, LOWER, BASE, "_v0", "_v1", "_v2", "_v3", CONTRAST, FINAL, PUNCT, RAW_SUM, MASSES, RATIO,
     "_neg_ratio", "_neu_ratio", "_pos_ratio",
 )
@@ -138,13 +141,21 @@ class PolarityModel:
     def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame) -> "PolarityModel":
         return cls(Lexicon.from_table(lexicon), Modifiers.from_table(modifiers))
 
+    # -- the lexicon -----------------------------------------------------
+    def is_known(self, word: Column) -> Column:
+        """Whether a lower-cased word is a lexicon entry."""
+        return _is_in(word, self._lex_keys)
+
+    def lexicon_valence(self, word: Column) -> Column:
+        return F.try_element_at(self._lex_map, word)
+
     # -- step 1 ----------------------------------------------------------
     def tokens(self, text: Column) -> Column:
         """Scoring tokens of ``text`` in their original case."""
         raw = F.filter(F.split(text, WHITE_SPACE), lambda x: x != "")
         stripped = F.transform(
             raw,
-            lambda x: F.when(_is_in(F.lower(x), self._lex_keys), x).otherwise(
+            lambda x: F.when(self.is_known(F.lower(x)), x).otherwise(
                 F.regexp_replace(x, STRIP_OUTER, "")
             ),
         )
@@ -154,7 +165,7 @@ class PolarityModel:
     def base_valence(self, lower_token: Column) -> Column:
         return (
             F.when(_is_in(lower_token, self.modifiers.words), F.lit(0.0))
-            .when(_is_in(lower_token, self._lex_keys), F.try_element_at(self._lex_map, lower_token))
+            .when(self.is_known(lower_token), self.lexicon_valence(lower_token))
             .otherwise(F.lit(0.0))
         )
 
@@ -286,6 +297,47 @@ class PolarityModel:
         return scored.drop(*WORK_COLUMNS)
 
 
+class StoredLexiconModel(PolarityModel):
+    """The same scores with a lexicon of any size, which stays a table.
+
+    The words of each distinct text are joined to the lexicon, and what is found
+    comes back to the text as a map from word to valence; the rules then apply as
+    ever.  Only words that may be in the lexicon are shuffled.  Streams score
+    their batches with it (``foreachBatch``).
+    """
+
+    def __init__(self, lexicon: DataFrame, modifiers: Modifiers):
+        super().__init__(Lexicon({}), modifiers)
+        entries = lexicon.where(F.col("token").isNotNull()).groupBy(F.col("token").alias("_word"))
+        self.entries = entries.agg(F.max(F.coalesce("valence", F.lit(0.0))).alias("_valence"))
+        self.may_be_known = word_filter(lexicon, "token")
+
+    @classmethod
+    def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame) -> "StoredLexiconModel":
+        return cls(lexicon, Modifiers.from_table(modifiers))
+
+    def is_known(self, word: Column) -> Column:
+        return F.coalesce(F.map_contains_key(KNOWN, word), F.lit(False))
+
+    def lexicon_valence(self, word: Column) -> Column:
+        return F.try_element_at(F.col(KNOWN), word)
+
+    def with_known_words(self, df: DataFrame, text: str) -> DataFrame:
+        """Add the lexicon entries among the words of ``text``, as a map."""
+        # Two hashes identify a text, so that it isn't shuffled with its words.
+        key = [F.xxhash64(text).alias("_text1"), F.xxhash64(F.lit(1), text).alias("_text2")]
+        pieces = F.filter(F.split(text, WHITE_SPACE), lambda x: x != "")
+        written = F.transform(pieces, F.lower)
+        stripped = F.transform(pieces, lambda x: F.lower(F.regexp_replace(x, STRIP_OUTER, "")))
+        words = F.filter(F.array_distinct(F.concat(written, stripped)), self.may_be_known)
+        found = df.where(F.col(text).isNotNull()).select(*key, F.explode(words).alias("_word")).distinct().join(self.entries, "_word")
+        found = found.groupBy("_text1", "_text2").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_valence"))).alias(KNOWN))
+        return df.select("*", *key).join(found, ["_text1", "_text2"], "left").drop("_text1", "_text2")
+
+    def with_valences(self, df: DataFrame, text: str = "text") -> DataFrame:
+        return super().with_valences(self.with_known_words(df, text), text)
+
+
 def rescale(compound: Column) -> Column:
     """Compound polarity in [-1, 1] to a score in [0, 1]; neutral is 0.5."""
     return (compound + F.lit(1.0)) / F.lit(2.0)

@@ -20,7 +20,7 @@ def decode_records(records: DataFrame, charset: str = "UTF-8") -> DataFrame:
         "offset",
         "timestamp",
         decode_text(F.col("value"), charset).alias("text"),
-        decode_reason(F.col("value")).alias("reason"),
+        decode_reason(F.col("value"), charset).alias("reason"),
     )
 
 
@@ -90,19 +90,8 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["topic", "partition", "offset"])
 
 
-def starting_offsets(records: DataFrame, start_time) -> DataFrame:
-    """Per partition, the smallest offset whose timestamp is at or after
-    ``start_time``; partitions with none are absent."""
-    return (
-        records.where(F.col("timestamp") >= F.lit(start_time).cast("timestamp"))
-        .groupBy("topic", "partition")
-        .agg(F.min("offset").alias("start_offset"))
-    )
-
-
-def replay_from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Rows at or after each partition's starting offset, copies included.
-
-    ``offsets`` is small (one row per partition), so the join is broadcast.
-    """
-    return records.join(F.broadcast(offsets), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+def starting_offsets(records: DataFrame, start_time) -> dict[int, int | None]:
+    """Per partition of a topic, the smallest offset whose timestamp is at or
+    after ``start_time``; None where there is no such record yet."""
+    reached = F.when(F.col("timestamp") >= F.lit(start_time).cast("timestamp"), F.col("offset"))
+    return {r["partition"]: r["start"] for r in records.groupBy("partition").agg(F.min(reached).alias("start")).collect()}

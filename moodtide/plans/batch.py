@@ -34,11 +34,12 @@ def scored_selection(
     languages=DEFAULT_LANGUAGES,
     terms=DEFAULT_TERMS,
     keep=("ts",),
+    join_lexicon: bool = False,
 ) -> DataFrame:
     """Posts in the listed languages mentioning a tracked term, scored."""
     posts = tables(spark, data_dir, "posts")
     kept = project_text(select_posts(posts, languages, terms), keep=keep)
-    return scoring.sentiment_score(spread(kept), model(spark, data_dir))
+    return scoring.sentiment_score(spread(kept), model(spark, data_dir, join_lexicon))
 
 
 def sentiment_pipeline(
@@ -48,6 +49,7 @@ def sentiment_pipeline(
     terms=DEFAULT_TERMS,
     window: str = WINDOW,
     slide: str = SLIDE,
+    join_lexicon: bool = False,
 ) -> DataFrame:
     """Mean sentiment per window of stored posts in the listed languages
     that mention a tracked term: the whole service as one batch job.
@@ -55,7 +57,7 @@ def sentiment_pipeline(
     Language and term filters run first (the language equality is pushed
     into the Parquet scan), then scoring, then one windowed aggregate.
     """
-    scored = scored_selection(spark, data_dir, languages, terms)
+    scored = scored_selection(spark, data_dir, languages, terms, join_lexicon=join_lexicon)
     return windows.window_stats(scored, "ts", "score", window, slide).select(*MEANS)
 
 
@@ -69,24 +71,24 @@ def sentiment_pipeline_terms(spark: SparkSession, data_dir: str, window: str = W
     ).withColumn("mean", F.col("score_sum") / F.col("n"))
 
 
-def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_scores(spark: SparkSession, data_dir: str, join_lexicon: bool = False) -> DataFrame:
     """Compound polarity of every post text (repeats included)."""
     posts = tables(spark, data_dir, "posts").select("post_id", "text").where(F.col("text").isNotNull())
-    return scoring.polarity_scores(spread(posts), model(spark, data_dir)).select("post_id", "compound")
+    return scoring.polarity_scores(spread(posts), model(spark, data_dir, join_lexicon)).select("post_id", "compound")
 
 
-def polarity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_shares(spark: SparkSession, data_dir: str, join_lexicon: bool = False) -> DataFrame:
     """Negative, neutral and positive shares of every post text."""
     posts = tables(spark, data_dir, "posts").select("post_id", "text").where(F.col("text").isNotNull())
-    return scoring.polarity_scores(spread(posts), model(spark, data_dir), shares=True).select(
+    return scoring.polarity_scores(spread(posts), model(spark, data_dir, join_lexicon), shares=True).select(
         "post_id", "neg", "neu", "pos"
     )
 
 
-def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_score(spark: SparkSession, data_dir: str, join_lexicon: bool = False) -> DataFrame:
     """Compound and rescaled score of every post text."""
     posts = tables(spark, data_dir, "posts").select("post_id", "text").where(F.col("text").isNotNull())
-    return scoring.sentiment_score(spread(posts), model(spark, data_dir)).select("post_id", "compound", "score")
+    return scoring.sentiment_score(spread(posts), model(spark, data_dir, join_lexicon)).select("post_id", "compound", "score")
 
 
 def token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,13 +627,6 @@ def dedupe_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.dedupe_records(tw).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
-def replay_topic_from_offsets(spark: SparkSession, data_dir: str, start_time: str = "2025-06-03 00:00:00") -> DataFrame:
-    """The sentiment topic from per-partition offsets found by time."""
-    sc = tables(spark, data_dir, "score_records")
-    offsets = records.starting_offsets(sc, start_time)
-    return records.replay_from_offsets(sc, offsets).select("partition", "offset", "timestamp", "value")
-
-
 def tweet_topic_window_mean(spark: SparkSession, data_dir: str, window: str = WINDOW) -> DataFrame:
     """Decode, score and average the landed tweet topic per window."""
     tw = tables(spark, data_dir, "tweet_records")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.polarity import PolarityModel
+from moodtide.functions.polarity import PolarityModel, StoredLexiconModel
 from moodtide.session import ensure_utc
 from moodtide.sources.tables import read_table
 
@@ -16,9 +16,12 @@ def tables(spark: SparkSession, data_dir: str, *names: str):
     return out[0] if len(out) == 1 else out
 
 
-def model(spark: SparkSession, data_dir: str) -> PolarityModel:
+def model(spark: SparkSession, data_dir: str, join_lexicon: bool = False) -> PolarityModel:
+    """The scoring model of a data folder.  By default the lexicon travels inside
+    the query plan, which suits one of some thousand words; with ``join_lexicon``
+    it stays a table and may have any size."""
     lexicon, modifiers = tables(spark, data_dir, "lexicon", "modifiers")
-    return PolarityModel.from_tables(lexicon, modifiers)
+    return (StoredLexiconModel if join_lexicon else PolarityModel).from_tables(lexicon, modifiers)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from moodtide.config import AVERAGE_TOPIC, MAX_FILES_PER_TRIGGER, SENTIMENT_TOPI
 from moodtide.functions.payloads import score_columns
 from moodtide.operators import terms as T
 from moodtide.operators import windows
-from moodtide.operators.records import rejected_scores, valid_scores
+from moodtide.operators.records import rejected_scores, starting_offsets, valid_scores
 from moodtide.plans.common import model, tables
 from moodtide.schemas import POSTS, RECORDS
 from moodtide.session import ensure_utc, stored
@@ -223,6 +223,16 @@ def stage_chain_over_broker(spark: SparkSession, data_dir: str, window: str = "2
     return window_mean_replay(spark, scores, r, window, watermark)
 
 
+def replay_topic_from_offsets(spark: SparkSession, data_dir: str, start_time: str = "2025-06-03 00:00:00") -> DataFrame:
+    """The sentiment topic consumed again from ``start_time`` on: a new stream,
+    without an earlier checkpoint, begins at offsets found by time."""
+    r = Replay(spark, "replay_topic")
+    start = starting_offsets(tables(spark, data_dir, "score_records"), start_time)
+    src = read_topic(spark, SENTIMENT_TOPIC, path=stream_path(data_dir, "score_records"), streaming=True, max_files_per_trigger=MAX_FILES_PER_TRIGGER, start=start)
+    run_available(_append(src, r.path("replayed"), r.checkpoint("replay")))
+    return spark.read.schema(RECORDS).parquet(r.path("replayed")).select("partition", "offset", "timestamp", "value")
+
+
 def subscribe_means_job(spark: SparkSession, data_dir: str, window: str = "2 seconds") -> DataFrame:
     """The web tier's listener: window means published on 'average' are
     decoded and handed, batch by batch and in offset order, to a callback
