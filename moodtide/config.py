@@ -50,9 +50,11 @@ class ServiceConfig:
     watermark: str | None = None
     trigger: str = TRIGGER_INTERVAL
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+    tweet_topic: str = TWEET_TOPIC
+    sentiment_topic: str = SENTIMENT_TOPIC
     average_topic: str = AVERAGE_TOPIC
     charset: str = "UTF-8"
     kafka_options: dict = field(default_factory=dict)
 
-    def broker_options(self) -> dict:
-        return {"topic": self.average_topic, **self.kafka_options}
+    def broker_options(self, topic: str | None = None) -> dict:
+        return {"topic": topic or self.average_topic, **self.kafka_options}

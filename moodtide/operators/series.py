@@ -100,3 +100,22 @@ def ewma(means: DataFrame, alpha: float = 0.2, order: str = "window_start", valu
     rows = rows.join(carried, "_block", "left")
     smooth = F.col("_own") + F.coalesce("_carried", F.lit(0.0)) * F.pow(F.lit(keep), F.col("_place") + 1)
     return rows.withColumn("ewma", smooth).drop("_at", "_block", "_place", "_own", "_carried")
+
+
+def chart_columns(points: DataFrame, columns: int = 900, step: str = "2 seconds") -> DataFrame:
+    """A time series reduced to what a chart of ``columns`` pixels can draw.
+
+    ``points`` has ``ts`` and ``sentiment``, at most one for each ``step``.  A column
+    keeps its first and last point and its lowest and highest value, so no peak or
+    dip is lost however long the series is.  Columns without points give no row.
+    """
+    micros = F.unix_micros("ts")
+    end = F.unix_micros(F.max("ts") + F.expr(f"INTERVAL {step}"))
+    start, length = points.agg(F.min(micros), end - F.min(micros)).first()
+    column = F.call_function("div", (micros - F.lit(start)) * columns, F.lit(length)).cast("int")
+    placed = points.where(F.col("ts").isNotNull()).select(column.alias("column_no"), "ts", "sentiment")
+    return placed.groupBy("column_no").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.min_by("sentiment", "ts").alias("first"), F.max_by("sentiment", "ts").alias("last"),
+        F.min("sentiment").alias("lowest"), F.max("sentiment").alias("highest"),
+    )

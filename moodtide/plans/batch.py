@@ -548,6 +548,12 @@ def sentiment_timeline(spark: SparkSession, data_dir: str, window: str = WINDOW)
     return stored(windows.sentiment_timeline(means), "timeline").orderBy("ts")
 
 
+def chart_columns(spark: SparkSession, data_dir: str, columns: int = 900) -> DataFrame:
+    """The whole timeline in as many columns as the chart is wide."""
+    means = windows.tumbling_mean(_scores(spark, data_dir), "timestamp", "score", WINDOW)
+    return series.chart_columns(stored(windows.sentiment_timeline(means), "timeline"), columns, WINDOW)
+
+
 def daily_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, daily and overall mean of valid scores in one table."""
     return series.rollup_means(_scores(spark, data_dir))

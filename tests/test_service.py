@@ -2,12 +2,15 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from moodtide.config import ServiceConfig
 from moodtide.functions.inline import Lexicon, Modifiers
 from moodtide.functions.polarity import PolarityModel
 from moodtide.session import new_run_dir
 from moodtide.sources.topics import read_topic
-from moodtide.streaming.service import service_means, start_service
+from moodtide.streaming.service import serve_topics, service_means, start_service, wait_until_idle
+from tests import plain_scorer as ref
 
 T0 = datetime(2025, 6, 2)
 
@@ -43,3 +46,35 @@ def test_nothing_is_lost_or_repeated(spark):
 def test_broker_settings():
     config = ServiceConfig(average_topic="mood", kafka_options={"kafka.bootstrap.servers": "broker:9092"})
     assert config.broker_options() == {"topic": "mood", "kafka.bootstrap.servers": "broker:9092"}
+
+
+def test_three_topics_and_a_last_mean_without_further_posts(spark):
+    model = PolarityModel(Lexicon({"happy": 2.0, "sad": -2.0}), Modifiers({}, {}, ()))
+    folder = new_run_dir(spark, "topics_test")
+    config = ServiceConfig(name="topics", tweet_topic="texts", sentiment_topic="scores", average_topic="means")
+
+    def run(rows):
+        columns = "post_id long, ts timestamp, arrived_at timestamp, lang string, author_id long, text string"
+        posts = [(i, T0, T0 + timedelta(seconds=s), "en", 1, t) for i, (s, t) in enumerate(rows)]
+        spark.createDataFrame(posts, columns).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        running = serve_topics(spark, config, model, f"{folder}/landing", folder)
+        wait_until_idle(running, 120)
+        for query in running:
+            query.stop()
+
+    def sent(topic):
+        rows = read_topic(spark, topic, path=f"{folder}/{topic}").collect()
+        return sorted(((r.timestamp - T0).total_seconds(), r.value.decode(), r.key and r.key.decode()) for r in rows)
+
+    first = [(0, "happy"), (1.5, " happy, not sad "), (2, "happy SAD"), (2, "nothing")]
+    run(first)
+    run([(7, "happy"), (7, "happy")])
+    score = ref.polarity("happy", {"happy": 2.0}, {}, {}, set())["compound"] / 2 + 0.5
+    assert sent("texts") == [(0, "happy", None), (1.5, " happy, not sad ", None), (2, "happy SAD", None), (7, "happy", None), (7, "happy", None)]
+    assert [(s, float(v), k) for s, v, k in sent("scores")][::3] == [(0, score, None), (7, score, None)]
+    means = [(s, float(v), k) for s, v, k in sent("means")]
+    assert [(s, k) for s, _, k in means] == [(2, "means"), (4, "means"), (8, "means")]
+    by_window = {}
+    for s, v, _ in sent("scores"):
+        by_window.setdefault(2 * (s // 2) + 2, []).append(float(v))
+    assert {s: v for s, v, _ in means} == pytest.approx({s: sum(v) / len(v) for s, v in by_window.items()}, abs=1e-12)
