@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.bitmap import word_filter
 from moodtide.functions.text import mention_tokens
 
 UNICODE_SPACE = r"[\p{IsWhite_Space}]+"
@@ -38,13 +39,15 @@ def match_terms(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataF
     distinct word of a post is joined to the terms that begin with it, and the
     whole term is then tested on that row: all its words must match, in any order,
     and its languages must be null (any) or contain ``lang`` exactly.  A bare word
-    also matches its ``#`` and ``@`` forms.
+    also matches its ``#`` and ``@`` forms.  Words that no term begins with are
+    left out before the join, nearly all of them.
     """
     words = F.split("term", " ")
     terms = terms.select("term", F.col("languages").alias("_languages"), words.alias("_words"), bare(words[0]).alias("_word"))
+    may_match = word_filter(terms, "_word")
     tokens = F.col("_tokens")
     rows = posts.withColumn("_tokens", mention_tokens(F.col(text)))
-    rows = rows.withColumn("_word", F.explode_outer(F.array_distinct(F.transform(tokens, bare))))
+    rows = rows.withColumn("_word", F.explode_outer(F.filter(F.array_distinct(F.transform(tokens, bare)), may_match)))
     # A word that is a term's own must not lose its mark on the way.
     whole = F.forall(
         "_words",

@@ -19,7 +19,7 @@ from moodtide.operators import windows
 from moodtide.operators.records import rejected_scores, starting_offsets, valid_scores
 from moodtide.plans.common import model, tables
 from moodtide.schemas import POSTS, RECORDS
-from moodtide.session import ensure_utc, stored
+from moodtide.session import disk_state_session, ensure_utc, stored
 from moodtide.sources.posts import read_posts
 from moodtide.sources.tables import stream_path
 from moodtide.sources.topics import publish_means, read_topic, subscribe_means
@@ -180,15 +180,18 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status once, its first delivery.
 
     Files may be read in any order, so every id is remembered until the replay
-    ends, and the result is its last update.
+    ends: with its earliest arrival only, on the executors' disks.  The rows
+    themselves are fetched from the landed posts at the end.
     """
     r = Replay(spark, "stream_dedupe_posts")
-    firsts = jobs.first_deliveries(_posts(spark, data_dir))
+    firsts = jobs.earliest_arrivals(_posts(disk_state_session(spark), data_dir))
     writer = firsts.writeStream.outputMode("update").foreachBatch(batch_writer(r.path("updates"))).option(
         "checkpointLocation", r.checkpoint("dedupe")
     )
     run_available(writer)
-    return last_updates(spark.read.parquet(r.path("updates")), ["post_id"]).select(*[f.name for f in POSTS.fields])
+    first = last_updates(spark.read.parquet(r.path("updates")), ["post_id"]).select("post_id", F.col("arrived_at").alias("_first"))
+    posts = tables(spark, data_dir, "posts").join(first, "post_id").where(F.col("arrived_at").eqNullSafe(F.col("_first")))
+    return posts.dropDuplicates(["post_id"]).select(*[f.name for f in POSTS.fields])
 
 
 def stream_reject_quarantine(spark: SparkSession, data_dir: str, window: str = "2 seconds", watermark: str = "1 hour") -> DataFrame:

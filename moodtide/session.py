@@ -38,6 +38,16 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def disk_state_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams keep their state on the executors' disks, for
+    state that may outgrow memory.  Streams of ``spark`` itself are not touched."""
+    own = spark.newSession()
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        own.conf.set(name, spark.conf.get(name))
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return own
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sinks and stored tables.
 

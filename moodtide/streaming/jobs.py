@@ -111,16 +111,15 @@ def term_counts(posts: DataFrame, terms: DataFrame, size: str = "1 hour", waterm
     )
 
 
-def first_deliveries(posts: DataFrame) -> DataFrame:
-    """One row per status id: the delivery with the earliest arrival.
+def earliest_arrivals(posts: DataFrame) -> DataFrame:
+    """``post_id, arrived_at``: when each status came first.
 
-    A delivery can come at any time and differ in any column, so ids are never
-    forgotten (update mode).
+    A delivery can come at any time, so ids are never forgotten (update mode); but
+    an id and a time are all that is remembered of a status.
     """
-    columns = [c for c in posts.columns if c != "post_id"]
     # As a struct the time is never null, so a status without one is kept too.
     arrival = F.struct(F.col("arrived_at").isNull(), "arrived_at")
-    return posts.groupBy("post_id").agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("post_id", "first.*")
+    return posts.groupBy("post_id").agg(F.min(arrival).alias("first")).select("post_id", "first.arrived_at")
 
 
 def timeline_rows(means: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 
 import regex
 
+from moodtide.operators.terms import match_terms, normalize_terms
 from moodtide.plans import batch
 from moodtide.plans.common import tables
 from tests.conftest import data_dir
@@ -64,3 +65,11 @@ def test_mentions_and_cooccurrence(spark):
                 pairs[(day, hit[i], hit[j])] += 1
     got = {(r["day"], r["term_a"], r["term_b"]): r["n"] for r in batch.term_cooccurrence(spark, d).collect()}
     assert got == dict(pairs)
+
+
+def test_a_long_list_matches_as_a_short_one(spark):
+    posts = spark.createDataFrame([(1, "en", "so #Happy today"), (2, "en", "the w7 and w8 x"), (3, "es", None), (4, None, "w9 w9")], "id long, lang string, text string")
+    filler = spark.range(30_000).selectExpr("id AS term_id", "concat('w', id) AS term", "CAST(NULL AS array<string>) AS languages")
+    own = spark.createDataFrame([(-1, " Happy", ["en"]), (-2, "w8  the", None), (-3, "#w9", None)], filler.schema)
+    got = match_terms(posts, normalize_terms(filler.union(own)))
+    assert sorted((r.id, r.term) for r in got.collect()) == [(1, "happy"), (2, "w7"), (2, "w8"), (2, "w8 the"), (4, "w9")]
