@@ -30,6 +30,8 @@ from moodtide.session import stored
 LENGTH = 100
 # Bytes of an anchor, a power of two: long enough that prose seldom repeats it by chance.
 GRAM = 32
+# Size of the maps of repeated anchors that all executors get: 16 MiB each.
+MAP_BITS = 1 << 27
 # Bytes of text in one suffix array.
 SHARD = 1 << 21
 # Bytes of text whose anchors are found at a time.
@@ -116,35 +118,54 @@ def _piece_rows(texts: DataFrame, length: int, gram: int) -> DataFrame:
             bodies = batch.column(1).to_pylist()
             anchor, text, lo, hi = pieces(bodies, length, gram)
             content = np.fromiter(map(xxhash.xxh3_64_intdigest, cut(bodies, text, lo, hi)), np.uint64, len(text)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), batch.column(0).take(pa.array(text))], ["anchor", "content", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content)], ["anchor", "content"])
 
-    return texts.select("doc", "body").mapInArrow(run, "anchor long, content long, doc long")
+    return texts.select("doc", "body").mapInArrow(run, "anchor long, content long")
 
 
-def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """All pieces whose anchor occurs more than once.  Those of an anchor whose
-    pieces are all equal come without their bytes."""
-    rows = _piece_rows(texts, length, gram)
-    often = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
-    often = often.where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed"))
-    listed = rows.select("anchor", "doc").join(often, "anchor").groupBy("doc")
-    listed = listed.agg(F.collect_set("anchor").alias("listed"), F.collect_set(F.when(F.col("mixed"), F.col("anchor"))).alias("mixed"))
+def _one_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+
+def _anchor_maps(texts: DataFrame, length: int, gram: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit maps over hashed anchors: those that occur more than once, and those
+    among them whose pieces differ."""
+    often = _piece_rows(texts, length, gram).groupBy("anchor")
+    often = often.agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most")).where("n > 1")
+    place = F.col("anchor").bitwiseAND(bits - 1)
+    mixed = F.when(F.col("least") != F.col("most"), _one_bit(place)).otherwise(0)
+    words = often.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(_one_bit(place)).alias("shared"), F.bit_or(mixed).alias("mixed")).toArrow()
+    maps = np.zeros((2, bits // 64), np.int64)
+    maps[:, words["word"].to_numpy()] = words["shared"].to_numpy(), words["mixed"].to_numpy()
+    return maps[0].view(np.uint64), maps[1].view(np.uint64)
+
+
+def _is_set(held: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    place = anchor & (64 * len(held) - 1)
+    return (held[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+
+
+def _shared_pieces(texts: DataFrame, length: int, gram: int, bits: int) -> DataFrame:
+    """All pieces whose anchor occurs more than once, and some others.  Those of an
+    anchor whose pieces are all equal mostly come without their bytes."""
+    maps = texts.sparkSession.sparkContext.broadcast(_anchor_maps(texts, length, gram, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, mixed = maps.value
         for batch in small_parts(batches, 2):
             bodies = batch.column(2).to_pylist()
             anchor, text, lo, hi = pieces(bodies, length, gram)
-            wanted = np.isin(anchor, batch.column(3).flatten().to_numpy())
+            wanted = _is_set(shared, anchor)
             anchor, text, lo, hi = anchor[wanted], text[wanted], lo[wanted], hi[wanted]
-            own, mixed = cut(bodies, text, lo, hi), np.isin(anchor, batch.column(4).flatten().to_numpy())
+            own = cut(bodies, text, lo, hi)
             content = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own)).view(np.int64)
             doc, version = (batch.column(i).take(pa.array(text)) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(content), doc, version, pa.array(lo), pa.array(hi), pa.array(own, pa.binary(), mask=~mixed)],
+                [pa.array(anchor), pa.array(content), doc, version, pa.array(lo), pa.array(hi), pa.array(own, pa.binary(), mask=~_is_set(mixed, anchor))],
                 ["anchor", "content", "doc", "version", "lo", "hi", "piece"],
             )
 
-    found = texts.join(listed, "doc").select("doc", "version", "body", "listed", "mixed")
+    found = texts.select("doc", "version", "body")
     return found.mapInArrow(run, "anchor long, content long, doc long, version long, lo long, hi long, piece binary")
 
 
@@ -216,7 +237,7 @@ def _kept(texts: DataFrame) -> DataFrame:
 
 
 def without_repeats(
-    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shard: int = SHARD, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = LENGTH, gram: int = GRAM, shard: int = SHARD, map_bits: int = MAP_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` of every row of ``docs``.
 
@@ -226,11 +247,15 @@ def without_repeats(
     after all others.  Rows that repeat an id come in an order fixed by their texts,
     and rows equal in id and text count as one document.  Texts shorter than
     ``length`` are kept whole.  Other columns are not read.
+
+    The maps of repeated anchors have ``map_bits`` bits, a power of two, however many
+    documents there are.  When they fill up, pieces that occur once are moved along
+    with the others; the result stays the same.
     """
     body = F.coalesce(text_col, F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), body.alias("body"))
     texts = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST_ID)), "version": F.xxhash64("body")})
-    found = stored(_shared_pieces(texts, length, gram), "shared_pieces")
+    found = stored(_shared_pieces(texts, length, gram, map_bits), "shared_pieces")
     position: Column = F.struct("doc", "version", "lo")
     first = found.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "lo", "piece")).alias("first"))
     first = stored(first.select("anchor", "content", "first.*"), "distinct_pieces")

@@ -52,11 +52,11 @@ def made_up_rows():
     return rows + [rows[0], rows[0]]
 
 
-@pytest.mark.parametrize("shard", [1 << 21, 3000, 1])
-def test_repeats_equal_looking_up_every_string(spark, shard):
+@pytest.mark.parametrize("shard, map_bits", [(1 << 21, 1 << 20), (3000, 64), (1, 1 << 12)])
+def test_repeats_equal_looking_up_every_string(spark, shard, map_bits):
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 0, "x") for r in rows], "doc_id long, text string, lo int, piece string").repartition(5)
-    got = without_repeats(docs, length=40, gram=16, shard=shard).collect()
+    got = without_repeats(docs, length=40, gram=16, shard=shard, map_bits=map_bits).collect()
     want = plain(rows, 40)
     assert len(got) == len(rows)
     by_id = {}
