@@ -38,7 +38,8 @@ class ServiceConfig:
 
     Rows are timed by their arrival, so none is late and windows stay open.  With
     ``time='ts'`` a ``watermark`` bounds how long a window can still change.
-    ``kafka_options`` names the broker (``kafka.bootstrap.servers``).
+    ``kafka_options`` names the broker (``kafka.bootstrap.servers``).  Stored means
+    are compacted every ``compact_every`` batches.
     """
 
     name: str = "default"
@@ -54,6 +55,7 @@ class ServiceConfig:
     sentiment_topic: str = SENTIMENT_TOPIC
     average_topic: str = AVERAGE_TOPIC
     charset: str = "UTF-8"
+    compact_every: int = 1000
     kafka_options: dict = field(default_factory=dict)
 
     def broker_options(self, topic: str | None = None) -> dict:

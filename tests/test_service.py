@@ -18,7 +18,7 @@ T0 = datetime(2025, 6, 2)
 def test_nothing_is_lost_or_repeated(spark):
     model = PolarityModel(Lexicon({"happy": 2.0}), Modifiers({}, {}, ()))
     folder = new_run_dir(spark, "service_test")
-    config = ServiceConfig(name="short", window="4 seconds", slide="2 seconds")
+    config = ServiceConfig(name="short", window="4 seconds", slide="2 seconds", compact_every=2)
 
     def land(*seconds):
         rows = [(s, T0, T0 + timedelta(seconds=s), "en", 1, "so happy") for s in seconds] + [(0, T0, T0, "en", 1, "no match")]
