@@ -162,3 +162,32 @@ def rescore_with_learned_words(spark: SparkSession, data_dir: str, min_posts: in
     return rescored.join(held, "post_id", "left").select(
         "post_id", F.coalesce("n_new", F.lit(0)).alias("n_new"), F.col("given").alias("compound"), F.col("compound").alias("new_compound")
     )
+
+
+def emerging_words(spark: SparkSession, data_dir: str, hours: int = 24, top: int = 10) -> DataFrame:
+    """The words of English posts whose use rose most clearly in each hour over the
+    ``hours`` before it.
+
+    ``strength`` is the log-likelihood ratio between one common rate of use and two
+    different ones, so neither rare words nor words that are always common win by
+    chance.  Counts per hour are handed on to the hours that look back on them, so
+    no hour reads earlier posts again.
+    """
+    posts = first_delivery(tables(spark, data_dir, "posts"), "ts", "lang", "text")
+    posts = filter_language(posts).where(F.col("text").isNotNull()).withColumn("window_start", windows.floor_time(F.col("ts"), "1 hour"))
+
+    def with_before(counts: DataFrame, now: str, before: str, *key: str) -> DataFrame:
+        ahead = F.explode(F.sequence(F.col("window_start") + F.expr("INTERVAL 1 HOUR"), F.col("window_start") + F.expr(f"INTERVAL {hours} HOURS"), F.expr("INTERVAL 1 HOUR")))
+        past = counts.select(ahead.alias("window_start"), *key, F.lit(0).cast("long").alias(now), F.col("count").alias(before))
+        both = counts.select("window_start", *key, F.col("count").alias(now), F.lit(0).cast("long").alias(before)).union(past)
+        return both.groupBy("window_start", *key).agg(F.sum(now).alias(now), F.sum(before).alias(before)).where(F.col(now) > 0)
+
+    words = posts.select("window_start", F.explode_outer(F.array_distinct(mention_tokens(F.col("text")))).alias("token"))
+    words = stored(words.where(F.col("token").isNotNull()).groupBy("window_start", "token").count(), "hourly_words")
+    totals = with_before(stored(posts.groupBy("window_start").count(), "hourly_posts"), "b", "d").where("d > 0")
+    found = with_before(words, "n", "n_before", "token").join(totals, "window_start").where("n * d > n_before * b")
+    common = (F.col("n") + F.col("n_before")) / (F.col("b") + F.col("d"))
+    part = lambda n, size: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col(size) * common))).otherwise(0.0)
+    found = found.withColumn("strength", 2 * (part("n", "b") + part("n_before", "d")))
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("strength"), "token"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= top).select("window_start", "rank", "token", "n", "n_before", "strength")
