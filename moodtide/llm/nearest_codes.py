@@ -92,9 +92,10 @@ def nearest_codes(
         tables = SegmentTables(rows["code"].to_numpy().view(np.uint64), segments)
         ids, query_ids = rows["id"].to_numpy(), asked["id"].to_numpy()
         query, out = asked["code"].to_numpy().view(np.uint64), []
+        # A query's own rows, one for each code of its id, are found too but don't count.
+        own = int(np.unique(ids[np.isin(ids, query_ids)], return_counts=True)[1].max(initial=0))
         for lo in range(0, len(query), at_once):
-            # One more than asked for: the query itself may be among them.
-            row, code = tables.nearest(query[lo : lo + at_once], k + 1)
+            row, code = tables.nearest(query[lo : lo + at_once], k + own)
             part = pd.DataFrame({"query_id": query_ids[lo + row], "neighbour_id": ids[code], "distance": np.bitwise_count(query[lo + row] ^ tables.codes[code]).astype(np.int32)})
             part = part[part["query_id"] != part["neighbour_id"]].sort_values(["query_id", "distance", "neighbour_id"])
             out.append(part.groupby("query_id").head(k))

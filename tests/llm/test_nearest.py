@@ -33,6 +33,13 @@ def test_codes_equal_all_pairs(spark, segments):
     assert nc.nearest_codes(df.where("id < 3"), df.where("id = 0"), k=9).count() == 2
 
 
+def test_codes_of_the_same_id_crowd_nobody_out(spark):
+    rows = [(1, c) for c in range(8)] + [(i, (1 << i) - 1 << 8) for i in range(2, 7)]
+    df = spark.createDataFrame(rows, "id long, code long")
+    got = nc.nearest_codes(df, df.where("id = 1 AND code = 0"), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 2, 2), (1, 2, 3, 3), (1, 3, 4, 4)]
+
+
 def test_sign_codes(spark):
     df = spark.createDataFrame([(1, [1.0, -1.0, 2.0]), (2, [-1.0] * 63 + [1.0, 1.0]), (3, None), (4, [])], "v long, e array<float>")
     assert [tuple(r) for r in nc.sign_codes(df, "v", "e").orderBy("id").collect()] == [(1, 5), (2, -(1 << 63)), (3, None), (4, 0)]
