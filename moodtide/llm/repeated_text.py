@@ -7,9 +7,9 @@ Equal strings must meet to be found.  Every string of ``length`` bytes has an
 anchor, the short gram within it whose hash is least, and equal strings have
 equal anchors.  So a document falls into pieces, each with the strings of one
 anchor.  Anchors that occur once can't take part in a repeat and are left out.  Of
-equal pieces all but the first go.  Where an anchor has different pieces, these are
-dealt to shards, each once, and the suffix array of a shard shows which of their
-strings are equal.
+equal pieces all but the first go.  Where an anchor has different pieces, these go to
+shards, each once, and the suffix array of a shard shows which of their strings are
+equal.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.parts import small_parts
-from moodtide.llm.suffix_array import common_prefixes, suffix_array
+from moodtide.llm.suffix_array import changes, common_prefixes, suffix_array
 from moodtide.session import stored
 
 LENGTH = 100
@@ -34,6 +34,8 @@ GRAM = 32
 MAP_BITS = 1 << 27
 # Bytes of text in one suffix array.
 SHARD = 1 << 21
+# Bytes of text in which equal pieces are found before any are passed on.
+PART = 1 << 24
 # Bytes of text whose anchors are found at a time.
 AT_ONCE = 1 << 18
 PLACE = np.uint64((1 << 20) - 1)
@@ -41,6 +43,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 # No byte of UTF-8 text has this value.
 BETWEEN = b"\xff"
 LAST_ID = (1 << 63) - 1
+PIECE = "settled boolean, anchor long, content long, doc long, version long, lo int, hi int, piece binary"
 
 
 def gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -145,60 +148,138 @@ def _is_set(held: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (held[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
+def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run, given where runs begin."""
+    begins = np.flatnonzero(first)
+    return begins, np.r_[begins[1:], len(first)][: len(begins)] - 1
+
+
+def _first_and_later(key: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows begin a run of equal keys, and which lie elsewhere than the one
+    that begins theirs.  Rows that repeat a document are neither."""
+    first = np.ones(len(key), bool)
+    first[1:] = (key[1:] != key[:-1]).any(axis=1)
+    begin = np.flatnonzero(first)[np.cumsum(first) - 1]
+    return first, (position != position[begin]).any(axis=1)
+
+
 def _shared_pieces(texts: DataFrame, length: int, gram: int, bits: int) -> DataFrame:
     """All pieces whose anchor occurs more than once, and some others.  Those of an
-    anchor whose pieces are all equal mostly come without their bytes."""
+    anchor whose pieces are all equal mostly come without their bytes.
+
+    Of equal pieces in one part of the rows only the first is passed on.  What the
+    others cover comes as ``settled`` stretches, dealt by document."""
     maps = texts.sparkSession.sparkContext.broadcast(_anchor_maps(texts, length, gram, bits))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, mixed = maps.value
-        for batch in small_parts(batches, 2):
+        for batch in small_parts(batches, 2, PART):
             bodies = batch.column(2).to_pylist()
             anchor, text, lo, hi = pieces(bodies, length, gram)
             wanted = _is_set(shared, anchor)
             anchor, text, lo, hi = anchor[wanted], text[wanted], lo[wanted], hi[wanted]
             own = cut(bodies, text, lo, hi)
             content = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own)).view(np.int64)
-            doc, version = (batch.column(i).take(pa.array(text)) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(content), doc, version, pa.array(lo), pa.array(hi), pa.array(own, pa.binary(), mask=~_is_set(mixed, anchor))],
-                ["anchor", "content", "doc", "version", "lo", "hi", "piece"],
-            )
+            doc, version = (batch.column(i).to_numpy() for i in (0, 1))
+            key, position = np.stack([anchor, content], 1), np.stack([doc[text], version[text], lo], 1)
+            order = np.lexsort([*position.T[::-1], *key.T])
+            first, later = (np.sort(order[chosen]) for chosen in _first_and_later(key[order], position[order]))
+            begins, ends = _runs(changes(text[later]) | np.r_[True, lo[later][1:] > hi[later][:-1]][: len(later)])
+            settled = text[later[begins]]
+            text, bytes_ = text[first], pa.array([own[i] for i in first.tolist()], pa.binary(), mask=~_is_set(mixed, anchor[first]))
+            yield _piece_batch(False, anchor[first], content[first], doc[text], version[text], lo[first], hi[first], bytes_)
+            doc, version = doc[settled], version[settled]
+            yield _piece_batch(True, doc, doc, doc, version, lo[later[begins]], hi[later[ends]], pa.nulls(len(doc), pa.binary()))
 
-    found = texts.select("doc", "version", "body")
-    return found.mapInArrow(run, "anchor long, content long, doc long, version long, lo long, hi long, piece binary")
+    return texts.select("doc", "version", "body").mapInArrow(run, PIECE)
 
 
-def _within_shards(distinct: DataFrame, length: int, shard: int) -> DataFrame:
-    """Repeats between different pieces, from the suffix arrays of shards."""
+def _piece_batch(settled: bool, anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, version: np.ndarray, lo: np.ndarray, hi: np.ndarray, piece: pa.Array) -> pa.RecordBatch:
+    columns = [np.full(len(doc), settled), anchor, content, doc, version, lo.astype(np.int32), hi.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), piece], ["settled", "anchor", "content", "doc", "version", "lo", "hi", "piece"])
 
-    def search(part: pd.DataFrame) -> pa.RecordBatch:
-        by_doc = part[["doc", "version"]].drop_duplicates().sort_values(["doc", "version"])
-        order = pd.Series(np.arange(len(by_doc)), index=pd.MultiIndex.from_frame(by_doc))
-        rank = order.loc[pd.MultiIndex.from_frame(part[["doc", "version"]])].to_numpy()
-        piece, lo, hi = repeats(part["piece"].tolist(), rank, part["lo"].to_numpy(), length)
-        own = part.iloc[piece]
-        columns = [own["doc"], own["version"], own["lo"] + lo, own["lo"] + hi]
-        return pa.RecordBatch.from_arrays([pa.array(c.to_numpy()) for c in columns], ["doc", "version", "lo", "hi"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch.to_pandas())
-            size += batch.column(4).nbytes
+def _in_company(part: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The pieces that may share ``length`` bytes with another one: all shorter
+    strings within so many bytes must occur twice."""
+    texts = part["piece"].tolist()
+    data = np.frombuffer(BETWEEN.join(texts), np.uint8)
+    size = 1 << (length.bit_length() - 1)
+    if len(data) < size:
+        return part[:0]
+    hashes = gram_hashes(data, size)
+    order = hashes.argsort()
+    same = ~changes(hashes[order])
+    same[:-1] |= same[1:]
+    alone = np.sort(order[~same])
+    before, after = np.r_[-1, alone], np.r_[alone, len(hashes)]
+    begin = before[after - before > length - size + 1] + 1
+    last = after[after - before > length - size + 1] - 1
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    first, last = np.searchsorted(ends, begin, side="right"), np.searchsorted(ends, last, side="right")
+    touched = np.cumsum(np.bincount(first, minlength=len(texts) + 1) - np.bincount(last + 1, minlength=len(texts) + 1)[: len(texts) + 1])
+    return part[touched[: len(texts)] > 0]
+
+
+def _search(part: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Repeats between different pieces, from the suffix array of a shard."""
+    rank = part.groupby(["doc", "version"]).ngroup().to_numpy()
+    piece, lo, hi = repeats(part["piece"].tolist(), rank, part["lo"].to_numpy(np.int64), length)
+    own = part.iloc[piece]
+    return own.assign(lo=own["lo"] + lo, hi=own["lo"] + hi, piece=None)
+
+
+def _repeats(shared: DataFrame, length: int, shard: int) -> DataFrame:
+    """What repeats, as stretches ``doc, version, lo, hi``.
+
+    The rows of an anchor arrive together, equal pieces one after another.  The
+    different pieces of about ``shard`` bytes make a suffix array, without those that
+    can't have a repeat in common with another one.  If those of one
+    anchor are more, they are passed on with their bytes, for a search elsewhere."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        held, size, too_large, before = [], 0, None, None
+        waiting, waiting_size = [], 0
+        for rows in batches:
+            yield rows[rows["settled"]]
+            rows = rows[~rows["settled"]]
+            if rows.empty:
+                continue
+            rows = pd.concat([before, rows])
+            first, later = _first_and_later(rows[["anchor", "content"]].to_numpy(), rows[["doc", "version", "lo"]].to_numpy(np.int64))
+            yield rows[later].assign(piece=None)
+            begun = before is not None
+            before = rows[first][-1:]
+            first[:begun] = False  # this row was there in the last batch
+            rows = rows[first & rows["piece"].notna().to_numpy()]
+            if rows.empty:
+                continue
+            yield rows[rows["anchor"] == too_large]
+            held.append(rows[rows["anchor"] != too_large])
+            size += int(held[-1]["piece"].str.len().sum())
             if size >= shard:
                 part = pd.concat(held)
                 # The last anchor may go on in the next batch.
-                done = part["anchor"] != part["anchor"].iloc[-1]
-                if done.any():
-                    yield search(part[done])
-                held = [part[~done]]
+                open_ = part["anchor"] == part["anchor"].iloc[-1]
+                waiting.append(_in_company(part[~open_], length))
+                waiting_size += int(waiting[-1]["piece"].str.len().sum())
+                if waiting_size >= shard:
+                    yield _search(pd.concat(waiting), length)
+                    waiting, waiting_size = [], 0
+                held = [part[open_]]
                 size = int(held[0]["piece"].str.len().sum())
-        if held and sum(map(len, held)):
-            yield search(pd.concat(held))
+                if size >= shard:
+                    yield held[0]
+                    held, size, too_large = [], 0, held[0]["anchor"].iloc[0]
+        waiting += [_in_company(part, length) for part in held]
+        if sum(map(len, waiting)):
+            yield _search(pd.concat(waiting), length)
+
+    def of_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (found[["doc", "version", "lo", "hi", "piece"]] for found in run(batches) if len(found))
 
-    keyed = distinct.select("anchor", "doc", "version", "lo", "piece").repartition("anchor").sortWithinPartitions("anchor")
-    return keyed.mapInArrow(run, "doc long, version long, lo long, hi long")
+    dealt = shared.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "version", "lo")
+    return dealt.mapInPandas(of_columns, "doc long, version long, lo int, hi int, piece binary")
 
 
 def _string_by_string(distinct: DataFrame, length: int) -> DataFrame:
@@ -233,7 +314,7 @@ def _kept(texts: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "kept", "removed"],
             )
 
-    return texts.mapInArrow(run, "doc_id long, n_bytes long, kept binary, removed array<struct<lo:long,hi:long>>")
+    return texts.mapInArrow(run, "doc_id long, n_bytes long, kept binary, removed array<struct<lo:int,hi:int>>")
 
 
 def without_repeats(
@@ -255,15 +336,7 @@ def without_repeats(
     body = F.coalesce(text_col, F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), body.alias("body"))
     texts = texts.withColumns({"doc": F.coalesce("doc_id", F.lit(LAST_ID)), "version": F.xxhash64("body")})
-    found = stored(_shared_pieces(texts, length, gram, map_bits), "shared_pieces")
-    position: Column = F.struct("doc", "version", "lo")
-    first = found.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "lo", "piece")).alias("first"))
-    first = stored(first.select("anchor", "content", "first.*"), "distinct_pieces")
-    mixed = first.where("piece IS NOT NULL")
-    large = mixed.groupBy("anchor").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > shard).select("anchor")
-    known = first.select("anchor", "content", position.alias("first"))
-    copies = found.join(known, ["anchor", "content"]).where(position > F.col("first")).select("doc", "version", "lo", "hi")
-    covered = copies.union(_within_shards(mixed.join(large, "anchor", "left_anti"), length, shard))
-    covered = covered.union(_string_by_string(mixed.join(large, "anchor", "left_semi"), length))
+    found = stored(_repeats(_shared_pieces(texts, length, gram, map_bits), length, shard), "repeats")
+    covered = found.where("piece IS NULL").drop("piece").union(_string_by_string(found.where("piece IS NOT NULL"), length))
     covered = covered.groupBy("doc", "version").agg(F.collect_set(F.struct("lo", "hi")).alias("covered"))
     return _kept(texts.join(covered, ["doc", "version"], "left").select("doc_id", "body", "covered"))
