@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtide.session import stored
 
 # Steps that are planned as one job before their result is stored.
-STEPS = 4
+STEPS = 8
 
 
 def influence(links: DataFrame, source: str, target: str, weight: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -17,21 +17,29 @@ def influence(links: DataFrame, source: str, target: str, weight: str, damping:
 
     A walk that ends at a vertex without links goes on anywhere, like one that
     is broken off.  Such jumps only scale the solution, so they are left out and
-    the scores are scaled at the end.  ``flow`` is what walks of one length bring;
-    lengths are added until what is left to come is below ``tolerance``.
+    the scores are scaled at the end.  Each step adds walks that are longer by one
+    link, until what is left to come is below ``tolerance``.
+
+    Links are dealt out and sorted by source once, so a step only shuffles what
+    arrives at the vertices.  There may be as many vertices as links, so no join
+    broadcasts them.
     """
-    out = links.groupBy(F.col(source).alias("a")).agg(F.sum(weight).alias("_out"))
-    steps = links.select(F.col(source).alias("a"), F.col(target).alias("b"), F.col(weight).alias("_w")).join(out, "a")
-    steps = stored(steps.select("a", "b", (damping * F.col("_w") / F.col("_out")).alias("part")), "steps")
-    ends = steps.select(F.col("a").alias("vertex")).union(steps.select("b")).distinct()
-    state = stored(ends.select("vertex", F.lit(1.0).alias("score"), F.lit(1.0).alias("flow")), "influence")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = links.groupBy(F.col(source).alias("vertex")).agg(F.sum(weight).alias("_out"))
+    steps = links.select(F.col(source).alias("vertex"), F.col(target).alias("to"), F.col(weight).alias("_w")).join(out.hint("merge"), "vertex")
+    steps = stored(steps.select("vertex", "to", (damping * F.col("_w") / F.col("_out")).alias("part")), "steps")
+    ends = stored(steps.select("vertex").union(steps.select("to")).distinct(), "vertices")
+    # A link of no weight to itself keeps a vertex that nothing else leads to.
+    steps = steps.union(ends.select("vertex", F.col("vertex").alias("to"), F.lit(0.0).alias("part")))
+    steps = steps.repartition(partitions, "vertex").sortWithinPartitions("vertex").persist()
+    state, total = ends.withColumn("score", F.lit(1.0)), float(ends.count())
+    shrinks = damping**STEPS
     while True:
         for _ in range(STEPS):
-            flow = steps.join(state.select(F.col("vertex").alias("a"), "flow"), "a")
-            flow = flow.groupBy(F.col("b").alias("vertex")).agg(F.sum(F.col("part") * F.col("flow")).alias("_new"))
-            new = F.coalesce("_new", F.lit(0.0))
-            state = state.join(flow, "vertex", "left").select("vertex", (F.col("score") + new).alias("score"), new.alias("flow"))
+            arrives = steps.join(state.hint("merge"), "vertex").groupBy(F.col("to").alias("vertex"))
+            state = arrives.agg((1 + F.sum(F.col("part") * F.col("score"))).alias("score"))
         state = stored(state, "influence")
-        total, left = state.agg(F.sum("score"), F.sum("flow")).first()
-        if not total or left * damping / (1 - damping) <= tolerance * total:
+        before, total = total, state.agg(F.sum("score")).first()[0] or 0.0
+        if (total - before) * shrinks / (1 - shrinks) <= tolerance * total:
+            steps.unpersist()
             return state.select("vertex", (F.col("score") / F.lit(total or 1.0)).alias("score"))

@@ -122,7 +122,7 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = statuses.select(F.lower("line.handle").alias("a"), F.explode(mentioned).alias("_at")).select("a", F.substring("_at", 2, 1 << 30).alias("b"))
     links = stored(pairs.where("a IS NOT NULL AND a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("w")), "mentions")
     received = links.groupBy(F.col("b").alias("vertex")).agg(F.sum("w").alias("n_mentions"), F.count(F.lit(1)).alias("n_mentioners"))
-    return graph.influence(links, "a", "b", "w").join(received, "vertex", "left").select(
+    return graph.influence(links, "a", "b", "w").join(received.hint("merge"), "vertex", "left").select(
         F.col("vertex").alias("handle"),
         F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"),
         F.coalesce("n_mentioners", F.lit(0)).alias("n_mentioners"),

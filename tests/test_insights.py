@@ -121,3 +121,19 @@ def test_mentions_count_current_statuses(spark):
     accounts = insights.account_influence(spark, folder).collect()
     assert sorted((r.handle, r.n_mentions, r.n_mentioners) for r in accounts) == [("ann", 1, 1), ("bob", 2, 1), ("cy", 1, 1)]
     assert sum(r.score for r in accounts) == pytest.approx(1)
+
+
+def test_accounts_are_never_broadcast(spark, monkeypatch):
+    from moodtide.operators import graph
+
+    plans, store = [], graph.stored
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(graph, "stored", recorded)
+    accounts = insights.account_influence(spark, FOLDER)
+    plans.append(accounts._jdf.queryExecution().executedPlan().toString())
+    assert sum("Join" in p for p in plans) > 2
+    assert not any("Broadcast" in p for p in plans)
