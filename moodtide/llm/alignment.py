@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.gray_index import ranges
 from moodtide.llm.parts import small_parts
+from moodtide.llm.tokens import letter_bytes
 from moodtide.session import stored
 
 # How byte-level BPE splits a text before it merges bytes.
@@ -86,14 +87,6 @@ class Vocabulary:
         return self.bytes[ranges(self.starts[ids], self.sizes[ids])]
 
 
-def letter_bytes() -> dict[str, int]:
-    """The byte for each letter of a byte-level vocabulary: printable characters
-    stand for themselves, the other bytes for characters from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteLevel:
     """A byte-level BPE file of the ``tokenizers`` library.
 

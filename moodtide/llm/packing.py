@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.similar_groups import Weights, corpus_weights, group_finder
-from moodtide.llm.tokens import forget_tokenizers, token_ids
+from moodtide.llm.tokens import TEXTS_AT_ONCE, forget_tokenizers, token_ids
 from moodtide.session import stored
 
 PACKED = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, token_ids binary"
@@ -117,8 +117,8 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                some = batch.slice(lo, 256)
+            for lo in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(lo, TEXTS_AT_ONCE)
                 tokens, counts = token_ids(tokenizer).encode(some.column(1).cast(pa.binary()).to_pylist())
                 tokens = np.insert(tokens, np.cumsum(counts), end_id).astype("<u4")
                 own = [tokens[lo:hi].tobytes() for lo, hi in pairwise(np.r_[0, np.cumsum(counts + 1)])]

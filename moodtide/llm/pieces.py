@@ -14,7 +14,6 @@ after another character and no line end beside one; others are refused.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -26,7 +25,6 @@ from moodtide.llm.gray_index import ranges
 from moodtide.llm.tokens import Remembered
 
 SPACE = "▁"
-WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 REMEMBERED = 300_000
 # One search for all pieces serves the new words of so many texts.
 TEXTS_AT_ONCE = 1024
@@ -72,6 +70,26 @@ def first_at_least(keys: np.ndarray, order: np.ndarray, target: np.ndarray, lo:
     return lo
 
 
+def words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and how many each text has.  A word begins
+    where a run of spaces does; a line end is a word of its own."""
+    encoded = [t.encode() for t in texts]
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    upto = np.r_[0, np.cumsum([len(t) for t in encoded])]
+    begins = np.zeros(len(data) + 1, bool)
+    mark = SPACE.encode()
+    space = np.flatnonzero(data == mark[0])
+    for i in (1, 2):
+        space = space[data[np.minimum(space + i, len(data) - 1)] == mark[i]]
+    begins[space] = True
+    begins[space[1:][np.diff(space) == len(mark)]] = False
+    line = np.flatnonzero(data == ord("\n"))
+    begins[line] = begins[line + 1] = begins[upto] = True
+    starts = np.flatnonzero(begins[: len(data)])
+    ends = pa.py_buffer(np.r_[starts, len(data)].astype(np.int64))
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, ends, pa.py_buffer(data)]), np.diff(np.searchsorted(starts, upto))
+
+
 class Pieces:
     def __init__(self, path: str):
         import sentencepiece
@@ -173,7 +191,7 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        parts = [self.words([WORD.findall(self.model.normalize(t)) if t else [] for t in texts[lo : lo + TEXTS_AT_ONCE]]) for lo in range(0, len(texts), TEXTS_AT_ONCE)]
+        parts = [self.words(*words([self.model.normalize(t) if t else "" for t in texts[lo : lo + TEXTS_AT_ONCE]])) for lo in range(0, len(texts), TEXTS_AT_ONCE)]
         return np.concatenate([np.zeros(0, np.uint32), *(p[0] for p in parts)]), np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:

@@ -1,5 +1,6 @@
 """Token ids, counts and packed sequences against the tokenizers library."""
 
+import json
 import os
 import tempfile
 
@@ -104,3 +105,18 @@ def test_neighbours_meet_whatever_the_files(spark):
     for r in rows:
         topics_of.setdefault(r.sequence_id, set()).add(r.doc_id % 3)
     assert sum(len(t) == 1 for t in topics_of.values()) >= 0.9 * len(topics_of)
+
+
+def test_latin_words_are_merged_without_the_library(monkeypatch):
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        vocab = json.load(f)["model"]["vocab"]
+    of = tokens.letter_bytes()
+    words = [bytes(of[c] for c in t.removesuffix("</w>")).decode("utf-8", "replace") for t in vocab]
+    library, own = Tokenizer.from_file(tokenizer_path()), tokens.TokenIds(tokenizer_path())
+    ids, sizes = own.encode([w.encode() for w in words])
+    want = library.encode_batch_fast(words, add_special_tokens=False)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])] == [w.ids for w in want]
+
+    monkeypatch.setattr(own, "_by_library", None)
+    text = "Unheardofwords, (twelve) 12.5% ÉTÉ½ aa--bb!"
+    assert own.encode([text.encode()])[0].tolist() == library_ids(text)
