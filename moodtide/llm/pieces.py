@@ -70,13 +70,15 @@ def first_at_least(keys: np.ndarray, order: np.ndarray, target: np.ndarray, lo:
     return lo
 
 
-def words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+def words(texts: list[str], joined: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has.  A word begins
-    where a run of spaces does; a line end is a word of its own."""
+    where a run of spaces does, and between bytes that no piece has side by side
+    (``joined`` is true for those that one has).  A line end is a word of its own."""
     encoded = [t.encode() for t in texts]
     data = np.frombuffer(b"".join(encoded), np.uint8)
     upto = np.r_[0, np.cumsum([len(t) for t in encoded])]
     begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = ~joined[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)  # never inside a character
     mark = SPACE.encode()
     space = np.flatnonzero(data == mark[0])
     for i in (1, 2):
@@ -111,6 +113,10 @@ class Pieces:
         self.letters = np.full((len(joined), self.longest), -1, np.int32)
         for row, i in enumerate(joined):
             self.letters[row, : len(names[i])] = points(names[i])
+        self.joined = np.zeros((256, 256), bool)
+        for i in joined:
+            spelt = np.frombuffer(names[i].encode(), np.uint8)
+            self.joined[spelt[:-1], spelt[1:]] = True
         # Place of each piece in the order of merging; equal scores are equal.
         self.turn = np.unique(-np.array([sp.get_score(i) for i in joined]), return_inverse=True)[1]
         texts = [b"" if sp.is_control(i) else " ⁇ ".encode() if sp.is_unknown(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
@@ -191,7 +197,7 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        parts = [self.words(*words([self.model.normalize(t) if t else "" for t in texts[lo : lo + TEXTS_AT_ONCE]])) for lo in range(0, len(texts), TEXTS_AT_ONCE)]
+        parts = [self.words(*words([self.model.normalize(t) if t else "" for t in texts[lo : lo + TEXTS_AT_ONCE]], self.joined)) for lo in range(0, len(texts), TEXTS_AT_ONCE)]
         return np.concatenate([np.zeros(0, np.uint32), *(p[0] for p in parts)]), np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:

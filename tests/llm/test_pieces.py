@@ -43,3 +43,9 @@ def test_columns(spark):
     assert got[99].ids == [] and got[0].ids == []
     assert ids.limit(0).collect() == []
     assert spark.createDataFrame([(None,)], "ids array<int>").select(pieces.decoder(model_path())("ids")).first()[0] is None
+
+
+def test_words_end_where_no_piece_goes_on():
+    own = pieces.Pieces(model_path())
+    found, counts = pieces.words(["▁then,▁▁then\n", "", "then🙂"], own.joined)
+    assert found.to_pylist() == ["▁then", ",", "▁▁then", "\n", "then", "🙂"] and counts.tolist() == [4, 0, 2]
