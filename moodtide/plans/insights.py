@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodtide.config import MAX_INLINE_ROWS
 from moodtide.functions import polarity as P
 from moodtide.functions.bitmap import word_filter
+from moodtide.functions.polarity_batches import BatchPolarityModel, count_words
 from moodtide.functions.text import mention_tokens
 from moodtide.operators import graph, scoring, windows
 from moodtide.operators.filters import filter_language, select_posts
@@ -140,26 +142,30 @@ def rescore_with_learned_words(spark: SparkSession, data_dir: str, min_posts: in
     folder) that any scoring job can use.
     """
     lexicon, modifiers = tables(spark, data_dir, "lexicon", "modifiers")
-    m = model(spark, data_dir)
+    m = BatchPolarityModel.from_tables(lexicon, modifiers)
     posts = first_delivery(tables(spark, data_dir, "posts"), "text").where(F.col("text").isNotNull())
-    scored = scoring.polarity_scores(spread(posts), m).withColumn("words", F.transform(m.tokens(F.col("text")), F.lower))
-    scored = stored(scored, "scored_posts")
-    exact = F.col("compound").cast(windows.EXACT)
-    total = scored.agg(F.sum(exact).cast("double").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    scored = stored(scoring.polarity_scores(spread(posts), m, words=True), "scored_posts")
+    # A compound has 4 decimal places, so whole ten-thousandths add up exactly.
+    exact_sum = F.sum(F.rint(F.col("compound") * 10_000).cast("long")) / 10_000
+    total = scored.agg(exact_sum.alias("s"), F.count(F.lit(1)).alias("n")).first()
     overall = total["s"] / total["n"] if total["n"] else 0.0
     counts = scored.select("compound", F.explode(F.array_distinct("words")).alias("token")).groupBy("token")
-    counts = counts.agg(F.count(F.lit(1)).alias("n"), F.sum(exact).cast("double").alias("s")).where(F.col("n") >= min_posts)
+    counts = counts.agg(F.count(F.lit(1)).alias("n"), exact_sum.alias("s")).where(F.col("n") >= min_posts)
     new = counts.where(~F.col("token").isin(m.lexicon.tokens + m.modifiers.words))
     new = stored(new.select("token", (2 * (F.col("s") / F.col("n") - overall)).alias("valence")), "learned_words")
     larger = stored(lexicon.select("token", "valence").union(new), "learned_lexicon")
 
-    learned = P.StoredLexiconModel.from_tables(larger, modifiers)
     texts = scored.select("post_id", "text", "words", F.col("compound").alias("given"))
-    rescored = scoring.polarity_scores(texts, learned)
-    may_be_new = word_filter(new, "token")
-    held = texts.select("post_id", F.explode(F.filter("words", may_be_new)).alias("token")).join(new, "token")
-    held = held.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_new"))
-    return rescored.join(held, "post_id", "left").select(
+    if larger.count() <= MAX_INLINE_ROWS:
+        learned = BatchPolarityModel.from_tables(larger, modifiers)
+        n_new = count_words(F.col("words"), [r["token"] for r in new.select("token").collect()])
+        rescored = scoring.polarity_scores(texts.withColumn("n_new", n_new), learned)
+    else:
+        rescored = scoring.polarity_scores(texts, P.StoredLexiconModel.from_tables(larger, modifiers))
+        may_be_new = word_filter(new, "token")
+        held = texts.select("post_id", F.explode(F.filter("words", may_be_new)).alias("token")).join(new, "token")
+        rescored = rescored.join(held.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_new")), "post_id", "left")
+    return rescored.select(
         "post_id", F.coalesce("n_new", F.lit(0)).alias("n_new"), F.col("given").alias("compound"), F.col("compound").alias("new_compound")
     )
 

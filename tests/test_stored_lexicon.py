@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.bitmap import word_filter
 from moodtide.functions.inline import MAX_INLINE_ROWS
 from moodtide.functions.polarity import PolarityModel, StoredLexiconModel
+from moodtide.functions.polarity_batches import BatchPolarityModel, count_words
 from moodtide.operators import scoring
 from moodtide.plans import insights
 from moodtide.plans.common import tables
@@ -74,3 +75,38 @@ def test_rescoring_equals_a_plain_version(spark):
         assert r.n_new == sum(w in new for w in tokens[r.post_id])
         assert r["compound"] == pytest.approx(given[r.post_id], abs=1e-9)
         assert r.new_compound == pytest.approx(ref.polarity(texts[r.post_id], lexicon | new, degree, negators, contrast)["compound"], abs=1.01e-4)
+
+
+# Texts made up for the test: signs, marks and capitals where the rules are easily missed.
+ODD_TEXTS = [
+    None, "", " \t ", "a", "!!! ???", ":) :( :)!", "(((happy)))", "HAPPY", "HAPPY dog", "so very happy!!!!!", "not happy???", "never so HAPPY but sad???? !",
+    "but happy but sad", "happy\x1csad\u2003\u3000great", "İHAPPY happyİ ΣΑΣ σας", "x\u0301happy\u0301 ²happy² _happy_", "happy sad happy sad", "嬉しい happy ☀️", "sad " * 300 + "but happy",
+]
+
+
+def test_batches_score_as_the_expressions_do(spark):
+    table, modifiers = tables(spark, data_dir("sf0.001"), "lexicon", "modifiers")
+    odd = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "post_id long, text string")
+    posts = tables(spark, data_dir("sf0.001"), "posts").select("post_id", "text").union(odd)
+    got, want = (
+        scoring.polarity_scores(posts, kind.from_tables(table, modifiers), words=True).select("post_id", "text", "compound", "words").collect()
+        for kind in (BatchPolarityModel, PolarityModel)
+    )
+    assert len(got) == posts.count() and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_words_are_counted_with_repeats(spark):
+    lists = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, None), (4, ["c", None, "b"])], "id int, words array<string>").coalesce(1)
+    assert {r.id: r.n for r in lists.select("id", count_words(F.col("words"), ["a", "b"]).alias("n")).collect()} == {1: 3, 2: 0, 3: 0, 4: 1}
+
+
+def test_posts_stay_in_place_when_rescored_unless_the_lexicon_is_too_large(spark, capsys, monkeypatch):
+    def run():
+        rescored = insights.rescore_with_learned_words(spark, data_dir("sf0.001"))
+        rescored.explain()
+        return "Exchange" in capsys.readouterr().out, sorted(map(tuple, rescored.collect()))
+
+    shuffled, got = run()
+    assert not shuffled and got
+    monkeypatch.setattr(insights, "MAX_INLINE_ROWS", 0)
+    assert run() == (True, got)
